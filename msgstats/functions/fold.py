@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from msgstats.functions.shipping import ensure_importable
+
 
 def fold_text(word: str) -> str:
     decomposed = unicodedata.normalize("NFD", word)
@@ -28,4 +30,5 @@ def _fold_batch(words: pd.Series) -> pd.Series:
 
 def fold_key(c: Column | str) -> Column:
     """The fold of a string column; NULL stays NULL."""
+    ensure_importable()
     return _fold_batch(F.col(c) if isinstance(c, str) else c)

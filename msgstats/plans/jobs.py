@@ -10,8 +10,9 @@ the DataFrame that would be written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from msgstats.operators import parse, profile, quality, stats, tokens
+from msgstats.operators import parse, profile, quality, segment, stats, tokens
 from msgstats.operators.ids import assign_word_ids as _assign_word_ids
 from msgstats.plans import ingest, word_table
 from msgstats.sources.tables import read_table
@@ -202,3 +203,53 @@ def audit_message_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_word_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.audit_word_table(table(spark, tables_dir, "word_store"))
+
+
+# -- segmentation ----------------------------------------------------------------
+
+DEFAULT_MAX_WORD_LEN = 4  # lexicon words are mostly 1 to 4 Han characters
+
+
+def segment_with_lexicon(
+    spark: SparkSession, tables_dir: str, max_word_len: int = DEFAULT_MAX_WORD_LEN
+) -> DataFrame:
+    messages = _messages(spark, tables_dir).select("id", "content")
+    lexicon = table(spark, tables_dir, "lexicon")
+    return segment.segment_with_lexicon(messages, lexicon, max_word_len).select("id", "tokens")
+
+
+def word_stats_lexicon(
+    spark: SparkSession, tables_dir: str, max_word_len: int = DEFAULT_MAX_WORD_LEN
+) -> DataFrame:
+    training = stats.training_messages(_messages(spark, tables_dir)).select("true_label", "content")
+    lexicon = table(spark, tables_dir, "lexicon")
+    segmented = segment.segment_with_lexicon(training, lexicon, max_word_len)
+    return stats.word_stats(segmented.withColumn("is_train", F.lit(1)), F.col("tokens"))
+
+
+def ingest_messages_lexicon(
+    spark: SparkSession, tables_dir: str, max_word_len: int = DEFAULT_MAX_WORD_LEN
+) -> DataFrame:
+    lines = table(spark, tables_dir, "sms_lines")
+    lexicon = table(spark, tables_dir, "lexicon")
+    segmenter = ingest.lexicon_segmenter(lexicon, max_word_len)
+    return ingest.prepare_ingest(lines, _messages(spark, tables_dir), segmenter=segmenter).accepted
+
+
+def tokenize_with(spark: SparkSession, tables_dir: str) -> DataFrame:
+    messages = _messages(spark, tables_dir).select("id", "content")
+    return segment.tokenize_with(messages, segment.split_at_spaces).select("id", "tokens")
+
+
+def lexicon_coverage(
+    spark: SparkSession, tables_dir: str, max_word_len: int = DEFAULT_MAX_WORD_LEN
+) -> DataFrame:
+    messages = _messages(spark, tables_dir).select("true_label", "content")
+    lexicon = table(spark, tables_dir, "lexicon")
+    return segment.lexicon_coverage(segment.segment_with_lexicon(messages, lexicon, max_word_len))
+
+
+def lexicon_candidates(spark: SparkSession, tables_dir: str, min_count: int = 2) -> DataFrame:
+    return segment.lexicon_candidates(
+        _messages(spark, tables_dir), table(spark, tables_dir, "lexicon"), min_count
+    )
