@@ -12,7 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgstats.operators import parse, profile, quality, segment, stats, tokens
+from msgstats.operators import (
+    naive_bayes,
+    parse,
+    profile,
+    quality,
+    segment,
+    stats,
+    stopwords,
+    tokens,
+    vectors,
+)
 from msgstats.operators.ids import assign_word_ids as _assign_word_ids
 from msgstats.plans import ingest, word_table
 from msgstats.sources.tables import read_table
@@ -253,3 +263,46 @@ def lexicon_candidates(spark: SparkSession, tables_dir: str, min_count: int = 2)
     return segment.lexicon_candidates(
         _messages(spark, tables_dir), table(spark, tables_dir, "lexicon"), min_count
     )
+
+
+# -- stopwords, keywords and vectors ---------------------------------------------
+
+
+def stopword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stopwords.stopword_counts(_messages(spark, tables_dir), table(spark, tables_dir, "stopwords"))
+
+
+def clean_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stopwords.clean_tokens(_messages(spark, tables_dir), table(spark, tables_dir, "stopwords"))
+
+
+def message_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stopwords.message_keywords(_messages(spark, tables_dir), table(spark, tables_dir, "stopwords"))
+
+
+def message_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    messages = _messages(spark, tables_dir)
+    word_ids = _assign_word_ids(stats.word_stats(messages).select("word"))
+    return vectors.message_word_vectors(messages, word_ids)
+
+
+# -- naive Bayes -----------------------------------------------------------------
+
+
+def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return naive_bayes.train_naive_bayes(_messages(spark, tables_dir)).to_frame()
+
+
+def predict_spam(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return naive_bayes.predict_spam(_messages(spark, tables_dir))
+
+
+def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    messages = _messages(spark, tables_dir)
+    return naive_bayes.evaluate_predictions(messages, naive_bayes.predict_spam(messages))
+
+
+def word_predicted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    messages = _messages(spark, tables_dir)
+    words = stats.word_stats(messages).select("word")
+    return naive_bayes.word_predicted_counts(messages, words, naive_bayes.predict_spam(messages))
