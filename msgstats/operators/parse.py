@@ -155,3 +155,53 @@ def message_records(
 def null_message_columns() -> dict[str, str]:
     """Types of the message table's columns, by name."""
     return dict(MESSAGE_COLUMNS)
+
+
+def validate_files(parsed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Add ``reject_reason`` when files are loaded one after another.
+
+    A file is all lines sharing ``file_name``; files are taken in order of
+    (file_time, file_name). Each file is validated against ``known`` (the stored
+    ids) plus every id accepted from an earlier file, and an id repeated on valid
+    lines of one file rejects all of them.
+
+    That sequence reduces to one rule per id, so no file-by-file loop is needed:
+    the id is accepted in the first file, in order, where it occurs on exactly one
+    valid line (unless it is already known). Its lines in earlier files are
+    ``duplicate_id`` (each such file has it twice or more) and its lines in later
+    files are ``existing_id``. Counts are taken per (id, file) and then per id, both
+    partial-then-final aggregates, so neither a hot id nor a large file lands in
+    one task.
+    """
+    file_key = F.struct("file_time", "file_name")
+    checked = parsed.withColumn("_base_reason", _base_reason()).withColumn("_file", file_key)
+    per_file = (
+        checked.where(F.col("_base_reason").isNull())
+        .groupBy("id", "_file")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per_id = per_file.groupBy("id").agg(
+        F.min(F.when(F.col("_n") == 1, F.col("_file"))).alias("_accept_file")
+    )
+    if known is not None:
+        hits = (
+            known.select("id")
+            .join(broadcast_if_small(per_id.select("id")), "id", "left_semi")
+            .distinct()
+            .withColumn("_in_store", F.lit(True))
+        )
+        per_id = per_id.join(hits, "id", "left")
+    else:
+        per_id = per_id.withColumn("_in_store", F.lit(None).cast("boolean"))
+    joined = checked.join(per_id, "id", "left")
+    accept = F.col("_accept_file")
+    reason = (
+        F.when(F.col("_base_reason").isNotNull(), F.col("_base_reason"))
+        .when(F.col("_in_store"), F.lit("existing_id"))
+        .when(accept.isNotNull() & (F.col("_file") > accept), F.lit("existing_id"))
+        .when(accept.isNotNull() & (F.col("_file") == accept), F.lit(None).cast("string"))
+        .otherwise(F.lit("duplicate_id"))
+    )
+    return joined.withColumn("reject_reason", reason).drop(
+        "_base_reason", "_file", "_accept_file", "_in_store"
+    )
