@@ -21,6 +21,7 @@ from msgstats.operators import (
     stats,
     stopwords,
     tokens,
+    topics,
     vectors,
 )
 from msgstats.operators.ids import assign_word_ids as _assign_word_ids
@@ -306,3 +307,8 @@ def word_predicted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = _messages(spark, tables_dir)
     words = stats.word_stats(messages).select("word")
     return naive_bayes.word_predicted_counts(messages, words, naive_bayes.predict_spam(messages))
+
+
+def word_topics(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    messages = _messages(spark, tables_dir)
+    return word_table.word_table_with_topics(messages, topics.word_topics(messages, k=k))

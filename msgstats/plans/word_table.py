@@ -101,3 +101,9 @@ def merge_conflicts(stored_words: DataFrame, messages: DataFrame) -> DataFrame:
     """New words of a merge that equal a stored word ignoring case and accents."""
     fresh = word_stats(messages).select("word").join(stored_words.select("word"), "word", "left_anti")
     return new_word_conflicts(stored_words, fresh)
+
+
+def word_table_with_topics(messages: DataFrame, topics: DataFrame) -> DataFrame:
+    """The word table with its topic column filled from (word, topic) rows."""
+    table = assign_word_ids(word_stats(messages)).join(topics, "word", "left")
+    return shape_word_table(table, COUNT_COLUMNS + ("topic",))
