@@ -95,10 +95,13 @@ def validate_lines(
     table is scanned once and never shuffled for ordinary batches.
     """
     checked = parsed.withColumn("_base_reason", _base_reason())
+    # Counting with count_if rather than filtering first keeps Catalyst from pushing
+    # the parse into a filter below the scan's repartition, where it would run in
+    # the scan tasks once per condition.
     per_id = (
-        checked.where(F.col("_base_reason").isNull())
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("_valid_lines"))
+        checked.groupBy("id")
+        .agg(F.count_if(F.col("_base_reason").isNull()).alias("_valid_lines"))
+        .where(F.col("_valid_lines") > 0)
     )
     if stored is not None and check_existing:
         batch_ids = broadcast_if_small(per_id.select("id"))
@@ -176,9 +179,9 @@ def validate_files(parsed: DataFrame, known: DataFrame | None = None) -> DataFra
     file_key = F.struct("file_time", "file_name")
     checked = parsed.withColumn("_base_reason", _base_reason()).withColumn("_file", file_key)
     per_file = (
-        checked.where(F.col("_base_reason").isNull())
-        .groupBy("id", "_file")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        checked.groupBy("id", "_file")
+        .agg(F.count_if(F.col("_base_reason").isNull()).alias("_n"))
+        .where(F.col("_n") > 0)
     )
     per_id = per_file.groupBy("id").agg(
         F.min(F.when(F.col("_n") == 1, F.col("_file"))).alias("_accept_file")
