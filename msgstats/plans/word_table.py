@@ -107,3 +107,25 @@ def word_table_with_topics(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """The word table with its topic column filled from (word, topic) rows."""
     table = assign_word_ids(word_stats(messages)).join(topics, "word", "left")
     return shape_word_table(table, COUNT_COLUMNS + ("topic",))
+
+
+def store_word_table(
+    messages: DataFrame,
+    target,
+    mode: str = "errorifexists",
+    conflicts_target=None,
+) -> DataFrame:
+    """Write the word table (failing if it exists unless ``mode="overwrite"``) and its key report.
+
+    The report lists words over 100 characters and words equal to another ignoring
+    case and accents; it goes to ``conflicts_target`` when given.
+    """
+    from msgstats.operators.quality import word_key_conflicts
+    from msgstats.sources.tables import write_table
+
+    table = build_word_table(messages)
+    write_table(table, target, mode=mode)
+    report = word_key_conflicts(table.select("word"))
+    if conflicts_target is not None:
+        write_table(report, conflicts_target, mode="overwrite")
+    return report
