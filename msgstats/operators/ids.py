@@ -21,6 +21,20 @@ def assign_word_ids(
 
     ``words`` must hold each word once. Spark compares strings by UTF-8 bytes, which
     is code-point order, so ids do not depend on partitioning.
+    """
+    return dense_ids(words, [word_col], first_id, num_partitions)
+
+
+def dense_ids(
+    rows: DataFrame,
+    order_by: list[str],
+    first_id: int = 1,
+    num_partitions: int | None = None,
+    id_col: str = "id",
+) -> DataFrame:
+    """Add ``id_col``: ``first_id`` plus the number of rows that sort before the row by ``order_by``.
+
+    The ``order_by`` values must be distinct across rows.
 
     Plan: range-partition and sort within partitions, then write a reliable
     checkpoint so both passes see the same partitions even if an executor is lost.
@@ -28,10 +42,10 @@ def assign_word_ids(
     earlier partitions; that offset table has one row per partition and is
     broadcast.
     """
-    spark = words.sparkSession
+    spark = rows.sparkSession
     checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = words.repartitionByRange(n, word_col).sortWithinPartitions(word_col).checkpoint()
+    ranged = rows.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint()
     keyed = ranged.withColumn("_key", F.monotonically_increasing_id())
     keyed = keyed.select(
         "*",
@@ -43,5 +57,5 @@ def assign_word_ids(
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     ided = keyed.join(F.broadcast(offsets), "_part")
     return ided.withColumn(
-        "id", (F.col("_offset") + F.col("_local") + F.lit(first_id)).cast("bigint")
+        id_col, (F.col("_offset") + F.col("_local") + F.lit(first_id)).cast("bigint")
     ).drop("_key", "_part", "_local", "_offset")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from msgstats.functions.fold import fold_key
 from msgstats.functions.text import TOKEN_SEPARATOR, decode_tokens
@@ -50,9 +51,13 @@ def word_key_conflicts(words: DataFrame, word_col: str = "word") -> DataFrame:
         F.lit(None).cast("string").alias("group_key"),
         F.lit(None).cast("int").alias("group_size"),
     )
+    # A fold group only holds case and accent variants of one word, so a window over
+    # the fold key stays small and evaluates the fold once per word.
     folded = distinct_words.withColumn("group_key", fold_key("word"))
-    sizes = folded.groupBy("group_key").agg(F.count(F.lit(1)).cast("int").alias("group_size"))
-    shared = folded.join(sizes.where(F.col("group_size") >= 2), "group_key").select(
+    sized = folded.withColumn(
+        "group_size", F.count(F.lit(1)).over(Window.partitionBy("group_key")).cast("int")
+    )
+    shared = sized.where(F.col("group_size") >= 2).select(
         "word", F.lit("case_accent").alias("reason"), "group_key", "group_size"
     )
     return too_long.unionByName(shared)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgstats.operators import (
+    dedup,
     naive_bayes,
     parse,
     profile,
@@ -312,3 +313,7 @@ def word_predicted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_topics(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     messages = _messages(spark, tables_dir)
     return word_table.word_table_with_topics(messages, topics.word_topics(messages, k=k))
+
+
+def near_duplicate_clusters(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    return dedup.near_duplicate_clusters(_messages(spark, tables_dir).select("id", "content"), threshold)
