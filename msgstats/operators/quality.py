@@ -1,4 +1,4 @@
-"""Table constraints of the original store, checked as data-quality jobs.
+"""Constraints of a relational message and word store, checked as data-quality jobs.
 
 Parquet and catalog tables do not enforce UNIQUE, NOT NULL, VARCHAR(100) or a
 case-insensitive unique key, so these jobs report what such a store would refuse.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from msgstats.functions.fold import fold_key
-from msgstats.functions.text import TOKEN_SEPARATOR, decode_tokens
+from msgstats.functions.text import decode_tokens
 from msgstats.operators.stats import ham_share
 
 MAX_WORD_LENGTH = 100  # the stored word column is VARCHAR(100)
@@ -145,7 +145,6 @@ def audit_word_table(words: DataFrame, tolerance: float = 1e-6) -> DataFrame:
 
 __all__ = [
     "MAX_WORD_LENGTH",
-    "TOKEN_SEPARATOR",
     "audit_message_store",
     "audit_word_table",
     "new_word_conflicts",

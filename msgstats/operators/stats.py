@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from msgstats.functions.text import tokenize
-from msgstats.operators.sizing import broadcast_if_small
 
 SPACE = " "
 SPAM, HAM = 1, 0
@@ -208,7 +207,6 @@ def held_out_oov_rate(messages: DataFrame, tokens: Column | None = None) -> Data
 
 
 __all__ = [
-    "broadcast_if_small",
     "class_exclusive_words",
     "class_word_counts",
     "combine_class_counts",

@@ -46,7 +46,7 @@ def stored_token_round_trip(messages: DataFrame, tokens: Column | None = None) -
 def stored_token_mismatch(messages: DataFrame, tokens: Column | None = None) -> DataFrame:
     """Messages whose stored token string differs from a fresh tokenization of content.
 
-    The stored string is decoded as the original export does ('' gives one empty
+    The stored string is decoded by splitting at every '///' ('' gives one empty
     token, NULL none). ``first_difference`` is the first 0-based position where the
     arrays differ, or the shorter length when one is a prefix of the other.
     """
@@ -69,5 +69,5 @@ def word_stats_from_stored_tokens(messages: DataFrame) -> DataFrame:
 
 
 def training_export(messages: DataFrame) -> DataFrame:
-    """The training messages as the original statistics job reads them: id, label, token string."""
+    """The training messages in the export layout: id, label and stored token string."""
     return training_messages(messages).select("id", "true_label", "split_result_string")

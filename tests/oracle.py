@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB over the same Parquet tables, and comparing results."""
+"""Running the SQL of expected results in DuckDB over the same Parquet tables, and comparing."""
 
 from __future__ import annotations
 

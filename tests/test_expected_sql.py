@@ -1,4 +1,4 @@
-"""Every query that has reference SQL gives the same rows as DuckDB running that SQL."""
+"""Every query with an SQL statement of its expected result gives the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -12,13 +12,13 @@ QUERIES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_reference_sql(spark, data_root, name, scale):
+def test_query_matches_expected_sql(spark, data_root, name, scale):
     tables = data_root / scale
     assert_same_rows(getattr(jobs, name)(spark, str(tables)), tables, sql_text(name))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
+def test_query_matches_expected_sql_on_odd_rows(spark, data_root, name):
     tables = data_root / "odd"
     if not tables.exists():
         pytest.skip("no odd tables")
