@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgstats.functions.text import encode_tokens, parse_integer, strip_space, tokenize
-from msgstats.operators.sizing import broadcast_if_small
+from msgstats.operators.sizing import broadcast_if_bounded
 
 # Rejection reasons, in the order they are tested; a line gets the first that applies.
 REJECT_REASONS = (
@@ -91,8 +91,9 @@ def validate_lines(
 
     Plan: the per-id line counts are a partial-then-final aggregate, so a hot id is
     combined before the shuffle. Stored ids are matched with a semi join whose
-    build side is the batch's ids, broadcast only when counted small, so the stored
-    table is scanned once and never shuffled for ordinary batches.
+    build side is the batch's ids, broadcast only when the batch's line count
+    proves them small, so the stored table is scanned once and never shuffled for
+    ordinary batches.
     """
     checked = parsed.withColumn("_base_reason", _base_reason())
     # Counting with count_if rather than filtering first keeps Catalyst from pushing
@@ -104,7 +105,7 @@ def validate_lines(
         .where(F.col("_valid_lines") > 0)
     )
     if stored is not None and check_existing:
-        batch_ids = broadcast_if_small(per_id.select("id"))
+        batch_ids = broadcast_if_bounded(per_id.select("id"), parsed)
         hits = (
             stored.select("id")
             .join(batch_ids, "id", "left_semi")
@@ -189,7 +190,7 @@ def validate_files(parsed: DataFrame, known: DataFrame | None = None) -> DataFra
     if known is not None:
         hits = (
             known.select("id")
-            .join(broadcast_if_small(per_id.select("id")), "id", "left_semi")
+            .join(broadcast_if_bounded(per_id.select("id"), parsed), "id", "left_semi")
             .distinct()
             .withColumn("_in_store", F.lit(True))
         )

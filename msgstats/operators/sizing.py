@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def broadcast_if_bounded(
+    df: DataFrame, bound: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Mark ``df`` for broadcast when ``bound``, which has at least as many rows, is small.
+
+    Used where ``df`` is derived from ``bound`` and has at most one row per row of it
+    (distinct keys of a batch, say): counting the cheap input, which usually reads
+    no columns, proves the size without computing ``df`` twice.
+    """
+    rows = bound.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else return it as is.
 
