@@ -55,7 +55,7 @@ def cmd_ingest(args) -> None:
         segmenter = lexicon_segmenter(read_table(spark, args.lexicon), args.max_word_len)
     ingest_messages(
         spark, _lines(spark, args.lines), args.messages, on_invalid=args.on_invalid,
-        quarantine=args.quarantine, segmenter=segmenter,
+        quarantine=args.quarantine, segmenter=segmenter, partition_by_train=args.partition_by_train,
     )
 
 
@@ -94,6 +94,37 @@ def cmd_export_training(args) -> None:
     write_table(training_export(read_table(spark, args.messages)), args.out, mode=args.mode)
 
 
+def cmd_fill(args) -> None:
+    from msgstats.plans import fill
+    from msgstats.sources.tables import read_table
+
+    spark = _session()
+    model = fill.load_model(spark, args.model) if args.model else None
+    if args.what in ("stopwords", "clean", "keywords"):
+        if not args.stopwords:
+            raise SystemExit("--stopwords is needed")
+        stop = read_table(spark, args.stopwords)
+        step = {"stopwords": fill.fill_stopword_counts, "clean": fill.fill_clean_tokens, "keywords": fill.fill_keywords}
+        step[args.what](spark, args.messages, stop)
+    elif args.what == "vectors":
+        fill.fill_word_vectors(spark, args.messages)
+    elif args.what == "predictions":
+        fill.fill_predictions(spark, args.messages, model)
+    elif args.what == "predicted-counts":
+        if not args.words:
+            raise SystemExit("--words is needed")
+        fill.fill_predicted_counts(spark, args.messages, args.words, model)
+
+
+def cmd_train(args) -> None:
+    from msgstats.operators.naive_bayes import train_naive_bayes
+    from msgstats.plans.fill import store_model
+    from msgstats.sources.tables import read_table
+
+    spark = _session()
+    store_model(train_naive_bayes(read_table(spark, args.messages)), args.out, mode=args.mode)
+
+
 def cmd_query(args) -> None:
     from msgstats.plans import jobs
     from msgstats.sources.tables import write_table
@@ -129,6 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--quarantine")
     p.add_argument("--lexicon", help="segment Han text with this lexicon table")
     p.add_argument("--max-word-len", type=int, default=4)
+    p.add_argument("--partition-by-train", action="store_true", help="lay a new table out by is_train")
     p.set_defaults(func=cmd_ingest)
 
     p = sub.add_parser("upsert", help="insert or replace delivered lines by id")
@@ -156,6 +188,20 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--mode", default="errorifexists")
     p.set_defaults(func=cmd_export_training)
 
+    p = sub.add_parser("fill", help="fill computed columns of the stored message or word table")
+    p.add_argument("what", choices=["stopwords", "clean", "keywords", "vectors", "predictions", "predicted-counts"])
+    p.add_argument("--messages", required=True)
+    p.add_argument("--stopwords")
+    p.add_argument("--words")
+    p.add_argument("--model", help="a stored naive Bayes model; trained on the fly when absent")
+    p.set_defaults(func=cmd_fill)
+
+    p = sub.add_parser("train", help="train and store the naive Bayes spam model")
+    p.add_argument("--messages", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--mode", default="overwrite")
+    p.set_defaults(func=cmd_train)
+
     p = sub.add_parser("query", help="run one query over a folder of Parquet tables and store its result")
     p.add_argument("name")
     p.add_argument("--tables", required=True)

@@ -61,9 +61,18 @@ def read_table(
     spark: SparkSession,
     ref: TableRef | str,
     min_partitions: int | None = None,
+    jdbc_partition_column: str | None = None,
+    jdbc_partitions: int | None = None,
 ) -> DataFrame:
-    """Read a table; filters and column selections applied later reach the scan."""
+    """Read a table; filters and column selections applied later reach the scan.
+
+    A JDBC table read with ``jdbc_partition_column`` is split into
+    ``jdbc_partitions`` range queries between the column's least and greatest
+    value, which one small aggregate query on the database finds first.
+    """
     ref = TableRef.of(ref)
+    if ref.kind == "jdbc" and jdbc_partition_column:
+        return _read_jdbc_partitioned(spark, ref, jdbc_partition_column, jdbc_partitions)
     if ref.kind == "parquet":
         df = spark.read.parquet(ref.location)
     elif ref.kind == "catalog":
@@ -80,6 +89,25 @@ def read_table(
     return spread(df, min_partitions)
 
 
+def _read_jdbc_partitioned(
+    spark: SparkSession, ref: TableRef, column: str, partitions: int | None
+) -> DataFrame:
+    bounds_query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {ref.location}) bounds"
+    options = dict(ref.options)
+    bounds = spark.read.jdbc(ref.url, bounds_query, properties=options).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.read.jdbc(ref.url, ref.location, properties=options)
+    return spark.read.jdbc(
+        ref.url,
+        ref.location,
+        column=column,
+        lowerBound=int(bounds["lo"]),
+        upperBound=int(bounds["hi"]) + 1,
+        numPartitions=partitions or spark.sparkContext.defaultParallelism,
+        properties=options,
+    )
+
+
 def table_exists(spark: SparkSession, ref: TableRef | str) -> bool:
     ref = TableRef.of(ref)
     if ref.kind == "catalog":
