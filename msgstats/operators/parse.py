@@ -77,6 +77,21 @@ def _base_reason() -> F.Column:
     )
 
 
+# Lines without an id never match a per-id count, but a NULL join key would send
+# all of them to one shuffle partition; they get one of this many salts instead.
+NULL_ID_SALTS = 1024
+
+
+def _salted(checked: DataFrame) -> DataFrame:
+    """Add ``_salt``: 0 for lines with an id, a spread value from the row position for the rest.
+
+    The position, not the content, is used so that many identical malformed lines
+    still spread over partitions.
+    """
+    spread_value = F.pmod(F.monotonically_increasing_id(), F.lit(NULL_ID_SALTS))
+    return checked.withColumn("_salt", F.when(F.col("id").isNull(), spread_value).otherwise(F.lit(0)))
+
+
 def validate_lines(
     parsed: DataFrame,
     stored: DataFrame | None = None,
@@ -115,7 +130,7 @@ def validate_lines(
         per_id = per_id.join(hits, "id", "left")
     else:
         per_id = per_id.withColumn("_in_store", F.lit(None).cast("boolean"))
-    joined = checked.join(per_id, "id", "left")
+    joined = _salted(checked).join(per_id.withColumn("_salt", F.lit(0)), ["id", "_salt"], "left").drop("_salt")
     reason = F.coalesce(
         F.col("_base_reason"),
         F.when(F.col("_in_store"), F.lit("existing_id")),
@@ -197,7 +212,7 @@ def validate_files(parsed: DataFrame, known: DataFrame | None = None) -> DataFra
         per_id = per_id.join(hits, "id", "left")
     else:
         per_id = per_id.withColumn("_in_store", F.lit(None).cast("boolean"))
-    joined = checked.join(per_id, "id", "left")
+    joined = _salted(checked).join(per_id.withColumn("_salt", F.lit(0)), ["id", "_salt"], "left").drop("_salt")
     accept = F.col("_accept_file")
     reason = (
         F.when(F.col("_base_reason").isNotNull(), F.col("_base_reason"))
