@@ -78,18 +78,25 @@ def _base_reason() -> F.Column:
 
 
 # Lines without an id never match a per-id count, but a NULL join key would send
-# all of them to one shuffle partition; they get one of this many salts instead.
+# all of them to one shuffle partition; they are keyed by one of this many salts.
 NULL_ID_SALTS = 1024
 
 
-def _salted(checked: DataFrame) -> DataFrame:
-    """Add ``_salt``: 0 for lines with an id, a spread value from the row position for the rest.
+def _join_by_id(lines: DataFrame, per_id: DataFrame) -> DataFrame:
+    """Left-join per-id facts to lines without piling id-less lines into one partition.
 
-    The position, not the content, is used so that many identical malformed lines
-    still spread over partitions.
+    The key is (id is NULL, id or a salt). Id-less lines carry a salt taken from the
+    row position, not the content, so that many identical malformed lines still
+    spread; they never match, since every per-id row has an id.
     """
-    spread_value = F.pmod(F.monotonically_increasing_id(), F.lit(NULL_ID_SALTS))
-    return checked.withColumn("_salt", F.when(F.col("id").isNull(), spread_value).otherwise(F.lit(0)))
+    salt = F.pmod(F.monotonically_increasing_id(), F.lit(NULL_ID_SALTS))
+    keyed = lines.withColumn(
+        "_key", F.struct(F.col("id").isNull().alias("missing"), F.coalesce(F.col("id"), salt).alias("value"))
+    )
+    facts = per_id.withColumn(
+        "_key", F.struct(F.col("id").isNull().alias("missing"), F.col("id").alias("value"))
+    ).drop("id")
+    return keyed.join(facts, "_key", "left").drop("_key")
 
 
 def validate_lines(
@@ -130,7 +137,7 @@ def validate_lines(
         per_id = per_id.join(hits, "id", "left")
     else:
         per_id = per_id.withColumn("_in_store", F.lit(None).cast("boolean"))
-    joined = _salted(checked).join(per_id.withColumn("_salt", F.lit(0)), ["id", "_salt"], "left").drop("_salt")
+    joined = _join_by_id(checked, per_id)
     reason = F.coalesce(
         F.col("_base_reason"),
         F.when(F.col("_in_store"), F.lit("existing_id")),
@@ -212,7 +219,7 @@ def validate_files(parsed: DataFrame, known: DataFrame | None = None) -> DataFra
         per_id = per_id.join(hits, "id", "left")
     else:
         per_id = per_id.withColumn("_in_store", F.lit(None).cast("boolean"))
-    joined = _salted(checked).join(per_id.withColumn("_salt", F.lit(0)), ["id", "_salt"], "left").drop("_salt")
+    joined = _join_by_id(checked, per_id)
     accept = F.col("_accept_file")
     reason = (
         F.when(F.col("_base_reason").isNotNull(), F.col("_base_reason"))
