@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgstats.functions.text import encode_tokens, parse_integer, strip_space, tokenize
+from msgstats.operators.joins import left_join_spreading_nulls
 from msgstats.operators.sizing import broadcast_if_bounded
 
 # Rejection reasons, in the order they are tested; a line gets the first that applies.
@@ -77,28 +78,6 @@ def _base_reason() -> F.Column:
     )
 
 
-# Lines without an id never match a per-id count, but a NULL join key would send
-# all of them to one shuffle partition; they are keyed by one of this many salts.
-NULL_ID_SALTS = 1024
-
-
-def _join_by_id(lines: DataFrame, per_id: DataFrame) -> DataFrame:
-    """Left-join per-id facts to lines without piling id-less lines into one partition.
-
-    The key is (id is NULL, id or a salt). Id-less lines carry a salt taken from the
-    row position, not the content, so that many identical malformed lines still
-    spread; they never match, since every per-id row has an id.
-    """
-    salt = F.pmod(F.monotonically_increasing_id(), F.lit(NULL_ID_SALTS))
-    keyed = lines.withColumn(
-        "_key", F.struct(F.col("id").isNull().alias("missing"), F.coalesce(F.col("id"), salt).alias("value"))
-    )
-    facts = per_id.withColumn(
-        "_key", F.struct(F.col("id").isNull().alias("missing"), F.col("id").alias("value"))
-    ).drop("id")
-    return keyed.join(facts, "_key", "left").drop("_key")
-
-
 def validate_lines(
     parsed: DataFrame,
     stored: DataFrame | None = None,
@@ -137,7 +116,7 @@ def validate_lines(
         per_id = per_id.join(hits, "id", "left")
     else:
         per_id = per_id.withColumn("_in_store", F.lit(None).cast("boolean"))
-    joined = _join_by_id(checked, per_id)
+    joined = left_join_spreading_nulls(checked, per_id, "id", "id")
     reason = F.coalesce(
         F.col("_base_reason"),
         F.when(F.col("_in_store"), F.lit("existing_id")),
@@ -219,7 +198,7 @@ def validate_files(parsed: DataFrame, known: DataFrame | None = None) -> DataFra
         per_id = per_id.join(hits, "id", "left")
     else:
         per_id = per_id.withColumn("_in_store", F.lit(None).cast("boolean"))
-    joined = _join_by_id(checked, per_id)
+    joined = left_join_spreading_nulls(checked, per_id, "id", "id")
     accept = F.col("_accept_file")
     reason = (
         F.when(F.col("_base_reason").isNotNull(), F.col("_base_reason"))

@@ -25,6 +25,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from msgstats.functions.shipping import ensure_importable
 from msgstats.functions.text import HAN_PIECE_PATTERN, strip_space, tokenize
+from msgstats.operators.joins import left_join_spreading_nulls
 from msgstats.operators.sizing import broadcast_if_small
 
 _HAN_START = r"\A\p{IsHan}"
@@ -122,7 +123,7 @@ def segment_with_lexicon(
         raise ValueError("max_word_len must be positive")
     texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
     segmented = segment_texts(texts, lexicon, max_word_len).withColumnRenamed("tokens", out_col)
-    return df.join(segmented, df[text_col] == segmented["_text"], "left").drop("_text")
+    return left_join_spreading_nulls(df, segmented, text_col, "_text")
 
 
 def split_at_spaces() -> Callable[[str], list[str]]:
