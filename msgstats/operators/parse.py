@@ -157,10 +157,6 @@ def message_records(
     return with_tokens.select(*columns, "tokens")
 
 
-def null_message_columns() -> dict[str, str]:
-    """Types of the message table's columns, by name."""
-    return dict(MESSAGE_COLUMNS)
-
 
 def validate_files(parsed: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Add ``reject_reason`` when files are loaded one after another.
