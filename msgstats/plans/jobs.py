@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from msgstats.operators import (
     dedup,
+    deliveries,
     naive_bayes,
     parse,
     profile,
@@ -317,3 +318,14 @@ def word_topics(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 def near_duplicate_clusters(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     return dedup.near_duplicate_clusters(_messages(spark, tables_dir).select("id", "content"), threshold)
+
+
+# -- delivery monitoring ---------------------------------------------------------
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.late_file_report(table(spark, tables_dir, "sms_lines"))
+
+
+def carrier_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.carrier_word_stats(_validated(spark, tables_dir))
