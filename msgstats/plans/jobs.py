@@ -329,3 +329,7 @@ def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def carrier_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.carrier_word_stats(_validated(spark, tables_dir))
+
+
+def spam_share_by_carrier_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.spam_share_by_carrier_day(_validated(spark, tables_dir))
