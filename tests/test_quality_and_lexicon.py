@@ -161,3 +161,63 @@ def test_word_topics_label_model_words(spark, data_root):
     assert topics and all(r.topic in {f"topic_{i}" for i in range(4)} for r in topics)
     assert all(regex.search(r"[\p{L}\p{Nd}]", r.word) for r in topics)
     assert len({r.word for r in topics}) == len(topics)
+
+
+def _brute_force_word_audit(pdf):
+    def rows_with_repeats(column):
+        counts = Counter(v for v in pdf[column] if v is not None and v == v)
+        return {v for v, n in counts.items() if n >= 2}
+
+    dup_ids = rows_with_repeats("id")
+    dup_words = rows_with_repeats("word")
+    folds = Counter(fold(w) for w in pdf.word if isinstance(w, str))
+    out = []
+    for r in pdf.itertuples():
+        word = r.word if isinstance(r.word, str) else None
+        ident = None if r.id != r.id or r.id is None else int(r.id)
+        pos, neg, share = r.true_pos_num, r.true_neg_num, r.true_neg_pro
+        checks = []
+        if ident is None:
+            checks.append("null_id")
+        if ident is not None and ident in dup_ids:
+            checks.append("duplicate_id")
+        if word is None:
+            checks.append("null_word")
+        if word is not None and word in dup_words:
+            checks.append("duplicate_word")
+        if word is not None and folds[fold(word)] >= 2:
+            checks.append("case_accent_conflict")
+        if word is not None and len(word) > 100:
+            checks.append("too_long")
+        if pos < 0 or neg < 0:
+            checks.append("negative_count")
+        if pos == 0 and neg == 0:
+            checks.append("zero_counts")
+        else:
+            expected = neg / (pos + neg) if pos + neg != 0 else None
+            if share is None or share != share or expected is None or abs(share - expected) > 1e-6:
+                checks.append("share_mismatch")
+        out.extend((ident, word, c) for c in checks)
+    return sorted(out, key=repr)
+
+
+def test_audit_word_table_on_odd_rows(spark, data_root):
+    path = data_root / "odd" / "word_store.parquet"
+    pdf = pd.read_parquet(path, columns=["id", "word", "true_pos_num", "true_neg_num", "true_neg_pro"])
+    got = sorted(((r.id, r.word, r.check_name) for r in audit_word_table(read_table(spark, str(path))).collect()), key=repr)
+    assert got == _brute_force_word_audit(pdf)
+
+
+def test_word_key_conflicts_on_odd_training_words(spark, data_root):
+    from msgstats.operators.stats import word_stats
+
+    messages = read_table(spark, str(data_root / "odd" / "message_store.parquet"))
+    words = [r.word for r in word_stats(messages).select("word").collect()]
+    keys = Counter(fold(w) for w in words)
+    want = sorted(
+        [(w, "too_long", None, None) for w in words if len(w) > 100]
+        + [(w, "case_accent", fold(w), keys[fold(w)]) for w in words if keys[fold(w)] >= 2],
+        key=repr,
+    )
+    got = sorted((tuple(r) for r in word_key_conflicts(word_stats(messages).select("word")).collect()), key=repr)
+    assert got == want
