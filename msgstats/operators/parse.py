@@ -7,7 +7,7 @@ empty content loses its last tab and has two fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgstats.functions.text import encode_tokens, parse_integer, strip_space, tokenize
@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     with_fields = stripped.withColumn("_fields", fields)
     three = F.size("_fields") == 3
     return with_fields.select(
-        *[c for c in lines.columns],
+        *lines.columns,
         "line",
         F.length("line").alias("message_length"),
         F.size("_fields").alias("field_count"),
@@ -69,7 +69,7 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
-def _base_reason() -> F.Column:
+def _base_reason() -> Column:
     return (
         F.when(F.col("field_count") != 3, F.lit("field_count"))
         .when(F.col("id").isNull(), F.lit("null_id"))
@@ -129,7 +129,7 @@ def validate_lines(
 
 def message_records(
     accepted: DataFrame,
-    tokens: F.Column | None = None,
+    tokens: Column | None = None,
     is_train: int = 1,
 ) -> DataFrame:
     """Shape accepted lines as message table rows plus their ``tokens`` array.

@@ -32,6 +32,7 @@ from msgstats.sources.tables import read_table
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one of the Parquet tables of ``tables_dir`` by name."""
     return read_table(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -48,46 +49,57 @@ def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per training word, occurrences in spam and ham and the ham share (flagship)."""
     return stats.word_stats(_messages(spark, tables_dir))
 
 
 def word_stats_from_stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word statistics from the stored '///' token strings."""
     return tokens.word_stats_from_stored_tokens(_messages(spark, tables_dir))
 
 
 def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct words of the training messages, single space included."""
     return stats.vocabulary(_messages(spark, tables_dir))
 
 
 def class_word_counts(spark: SparkSession, tables_dir: str, label: int = 1) -> DataFrame:
+    """Word counts of one label's training messages (label 1 by default)."""
     return stats.class_word_counts(_messages(spark, tables_dir), label)
 
 
 def zero_filled_counts(spark: SparkSession, tables_dir: str, label: int = 1) -> DataFrame:
+    """One label's counts over the whole training vocabulary (label 1 by default)."""
     return stats.zero_filled_counts(_messages(spark, tables_dir), label)
 
 
 def combine_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spam and ham counts side by side without the single space."""
     return stats.combine_class_counts(_messages(spark, tables_dir))
 
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training messages per label containing each word."""
     return stats.word_document_frequency(_messages(spark, tables_dir))
 
 
 def class_exclusive_words(spark: SparkSession, tables_dir: str, min_count: int = 1) -> DataFrame:
+    """Words found in only one class (minimum count 1)."""
     return stats.class_exclusive_words(_messages(spark, tables_dir), min_count)
 
 
 def top_words_per_class(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k most frequent words per class (k 10 by default)."""
     return stats.top_words_per_class(_messages(spark, tables_dir), k)
 
 
 def token_count_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token totals per label of the training messages."""
     return stats.token_count_by_label(_messages(spark, tables_dir))
 
 
 def held_out_oov_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of held-out token occurrences known to the training vocabulary."""
     return stats.held_out_oov_rate(_messages(spark, tables_dir))
 
 
@@ -95,27 +107,34 @@ def held_out_oov_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_word_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word statistics with ids 1..n in code-point order and the unused columns as nulls."""
     return word_table.build_word_table(_messages(spark, tables_dir))
 
 
 def assign_word_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids 1..n by code-point order, independent of partitioning."""
     words = stats.word_stats(_messages(spark, tables_dir)).select("word")
     return _assign_word_ids(words).select("word", "id")
 
 
 def word_table_extended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word table with stopword flag, word length and total occurrences."""
     return word_table.word_table_extended(
         _messages(spark, tables_dir), table(spark, tables_dir, "stopwords")
     )
 
 
 def merge_word_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add training counts to the stored word table, keeping ids and numbering new words
+    after them.
+    """
     return word_table.merge_word_table(
         table(spark, tables_dir, "word_store"), _messages(spark, tables_dir)
     )
 
 
 def word_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words over 100 characters or equal ignoring case and accents."""
     words = stats.word_stats(_messages(spark, tables_dir)).select("word")
     return quality.word_key_conflicts(words)
 
@@ -124,6 +143,7 @@ def word_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id, label, content and stripped length of every delivered line."""
     parsed = parse.parse_lines(table(spark, tables_dir, "sms_lines"))
     return parsed.select(
         "file_name", "line_no", "line", "message_length", "field_count", "id", "label", "content"
@@ -131,51 +151,64 @@ def parse_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First rejection reason of every delivered line."""
     return _validated(spark, tables_dir).select(
         "file_name", "line_no", "value", "id", "reject_reason"
     )
 
 
 def ingest_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strip, parse, validate, tokenize and append delivered lines; rejects set aside with
+    a reason.
+    """
     lines = table(spark, tables_dir, "sms_lines")
     return ingest.prepare_ingest(lines, _messages(spark, tables_dir)).accepted
 
 
 def upsert_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert or replace delivered lines by id, idempotent on rerun."""
     lines = table(spark, tables_dir, "sms_lines")
     return ingest.upsert_records(lines, _messages(spark, tables_dir)).table
 
 
 def lines_to_word_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest delivered lines, then rebuild the word table over all training messages."""
     lines = table(spark, tables_dir, "sms_lines")
     return ingest.combined_word_table(lines, _messages(spark, tables_dir))
 
 
 def file_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, lines, accepted lines and lines per reason."""
     return profile.file_ingest_summary(_validated(spark, tables_dir))
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines and files per load outcome."""
     return profile.reject_reason_counts(_validated(spark, tables_dir))
 
 
 def tokenize_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered token array and token count per stored message."""
     return tokens.tokenize_messages(_messages(spark, tables_dir))
 
 
 def word_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per token occurrence with position, label and training flag."""
     return tokens.word_occurrences(_messages(spark, tables_dir))
 
 
 def stored_token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode tokens as '///', decode, flag messages that do not survive."""
     return tokens.stored_token_round_trip(_messages(spark, tables_dir))
 
 
 def stored_token_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose stored token string differs from a fresh tokenization."""
     return tokens.stored_token_mismatch(_messages(spark, tables_dir))
 
 
 def training_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Id, label and stored token string of the training messages."""
     return tokens.training_export(_messages(spark, tables_dir))
 
 
@@ -183,38 +216,47 @@ def training_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per training flag and label with shares."""
     return profile.label_counts(_messages(spark, tables_dir))
 
 
 def message_length_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length statistics per label."""
     return profile.message_length_by_label(_messages(spark, tables_dir))
 
 
 def exact_duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contents stored more than once with copy counts."""
     return profile.exact_duplicate_messages(_messages(spark, tables_dir))
 
 
 def conflicting_duplicate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training texts stored both as spam and as ham."""
     return profile.conflicting_duplicate_labels(_messages(spark, tables_dir))
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct words in all, spam and ham."""
     return profile.approx_vocabulary_size(_messages(spark, tables_dir))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The most frequent training words in bounded memory (exact counts, top k per task)."""
     return profile.approx_top_words(_messages(spark, tables_dir), k)
 
 
 def approx_message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate length quantiles per label."""
     return profile.approx_message_length_quantiles(_messages(spark, tables_dir))
 
 
 def audit_message_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every violation of the message table's constraints and derived columns."""
     return quality.audit_message_store(_messages(spark, tables_dir))
 
 
 def audit_word_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every violation of the word table's constraints and its share column."""
     return quality.audit_word_table(table(spark, tables_dir, "word_store"))
 
 
@@ -226,6 +268,7 @@ DEFAULT_MAX_WORD_LEN = 4  # lexicon words are mostly 1 to 4 Han characters
 def segment_with_lexicon(
     spark: SparkSession, tables_dir: str, max_word_len: int = DEFAULT_MAX_WORD_LEN
 ) -> DataFrame:
+    """Forward maximum matching of Han runs against the lexicon table."""
     messages = _messages(spark, tables_dir).select("id", "content")
     lexicon = table(spark, tables_dir, "lexicon")
     return segment.segment_with_lexicon(messages, lexicon, max_word_len).select("id", "tokens")
@@ -234,6 +277,7 @@ def segment_with_lexicon(
 def word_stats_lexicon(
     spark: SparkSession, tables_dir: str, max_word_len: int = DEFAULT_MAX_WORD_LEN
 ) -> DataFrame:
+    """Word statistics over lexicon-segmented training messages."""
     training = stats.training_messages(_messages(spark, tables_dir)).select("true_label", "content")
     lexicon = table(spark, tables_dir, "lexicon")
     segmented = segment.segment_with_lexicon(training, lexicon, max_word_len)
@@ -243,6 +287,7 @@ def word_stats_lexicon(
 def ingest_messages_lexicon(
     spark: SparkSession, tables_dir: str, max_word_len: int = DEFAULT_MAX_WORD_LEN
 ) -> DataFrame:
+    """Ingest with lexicon segmentation of Han text (max_word_len 4 by default)."""
     lines = table(spark, tables_dir, "sms_lines")
     lexicon = table(spark, tables_dir, "lexicon")
     segmenter = ingest.lexicon_segmenter(lexicon, max_word_len)
@@ -250,6 +295,7 @@ def ingest_messages_lexicon(
 
 
 def tokenize_with(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A caller-supplied segmenter applied on the executors, set up once per task."""
     messages = _messages(spark, tables_dir).select("id", "content")
     return segment.tokenize_with(messages, segment.split_at_spaces).select("id", "tokens")
 
@@ -257,12 +303,14 @@ def tokenize_with(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_coverage(
     spark: SparkSession, tables_dir: str, max_word_len: int = DEFAULT_MAX_WORD_LEN
 ) -> DataFrame:
+    """Han characters inside multi-character lexicon words, per label."""
     messages = _messages(spark, tables_dir).select("true_label", "content")
     lexicon = table(spark, tables_dir, "lexicon")
     return segment.lexicon_coverage(segment.segment_with_lexicon(messages, lexicon, max_word_len))
 
 
 def lexicon_candidates(spark: SparkSession, tables_dir: str, min_count: int = 2) -> DataFrame:
+    """Frequent adjacent Han pairs missing from the lexicon (minimum count 2)."""
     return segment.lexicon_candidates(
         _messages(spark, tables_dir), table(spark, tables_dir, "lexicon"), min_count
     )
@@ -272,18 +320,22 @@ def lexicon_candidates(spark: SparkSession, tables_dir: str, min_count: int = 2)
 
 
 def stopword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stopword occurrences per message."""
     return stopwords.stopword_counts(_messages(spark, tables_dir), table(spark, tables_dir, "stopwords"))
 
 
 def clean_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens without stopwords and white space in the stored format, and their count."""
     return stopwords.clean_tokens(_messages(spark, tables_dir), table(spark, tables_dir, "stopwords"))
 
 
 def message_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three highest TF-IDF candidate words per message."""
     return stopwords.message_keywords(_messages(spark, tables_dir), table(spark, tables_dir, "stopwords"))
 
 
 def message_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word ids and counts per message over the word table."""
     messages = _messages(spark, tables_dir)
     word_ids = _assign_word_ids(stats.word_stats(messages).select("word"))
     return vectors.message_word_vectors(messages, word_ids)
@@ -293,30 +345,38 @@ def message_word_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multinomial naive Bayes with add-one smoothing."""
     return naive_bayes.train_naive_bayes(_messages(spark, tables_dir)).to_frame()
 
 
 def predict_spam(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes scores of held-out messages."""
     return naive_bayes.predict_spam(_messages(spark, tables_dir))
 
 
 def evaluate_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts, accuracy, precision and recall on held-out messages."""
     messages = _messages(spark, tables_dir)
     return naive_bayes.evaluate_predictions(messages, naive_bayes.predict_spam(messages))
 
 
 def word_predicted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences per word in held-out messages predicted spam and ham."""
     messages = _messages(spark, tables_dir)
     words = stats.word_stats(messages).select("word")
     return naive_bayes.word_predicted_counts(messages, words, naive_bayes.predict_spam(messages))
 
 
 def word_topics(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Word table with each word's most likely LDA topic (10 topics)."""
     messages = _messages(spark, tables_dir)
     return word_table.word_table_with_topics(messages, topics.word_topics(messages, k=k))
 
 
 def near_duplicate_clusters(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Exact Jaccard (3-shingle) connected components; prefix filtering, pivot checks, then
+    only cross-component pairs.
+    """
     return dedup.near_duplicate_clusters(_messages(spark, tables_dir).select("id", "content"), threshold)
 
 
@@ -324,12 +384,21 @@ def near_duplicate_clusters(spark: SparkSession, tables_dir: str, threshold: flo
 
 
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files arriving a day or more after the date in their path, with carrier,
+    delay and line count.
+    """
     return deliveries.late_file_report(table(spark, tables_dir, "sms_lines"))
 
 
 def carrier_word_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word statistics of loadable lines per carrier, the carrier taken with Spark from the
+    delivered file path.
+    """
     return deliveries.carrier_word_stats(_validated(spark, tables_dir))
 
 
 def spam_share_by_carrier_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loadable lines, spam lines and spam share per carrier and UTC arrival day, to spot
+    bulk campaigns as they start.
+    """
     return deliveries.spam_share_by_carrier_day(_validated(spark, tables_dir))
