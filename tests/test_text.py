@@ -87,3 +87,31 @@ def test_tokens_concatenate_to_the_text(spark, texts):
     for text, tokens in df.select("c", tokenize("c")).collect():
         assert "".join(tokens) == text
         assert all(tok for tok in tokens)
+
+
+_line_chars = st.sampled_from(list("ab1-0\t 　\xa0\x85\x1f\r\n/,中😀"))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=_line_chars, max_size=12), min_size=1, max_size=30))
+def test_strip_and_integer_parsing_match_python(spark, values):
+    import re
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    rows = df.select("v", strip_space("v").alias("s"), parse_integer("v", 64).alias("i")).collect()
+    for r in rows:
+        assert r.s == r.v.strip()
+        expected = int(r.v) if re.fullmatch(r"-?[0-9]+", r.v, re.ASCII) else None
+        assert r.i == expected
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(st.text(alphabet="a/ b", min_size=1, max_size=3), max_size=6), min_size=1, max_size=20))
+def test_stored_format_round_trip_property(spark, token_lists):
+    df = spark.createDataFrame([(t,) for t in token_lists], "t array<string>")
+    rows = df.select("t", decode_tokens(encode_tokens("t")).alias("d")).collect()
+    for r in rows:
+        survives = r.d == r.t
+        if all("/" not in tok for tok in r.t) and r.t:
+            assert survives
+        assert "".join(r.d).replace("/", "") == "".join(r.t).replace("/", "")
