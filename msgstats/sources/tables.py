@@ -13,6 +13,7 @@ from __future__ import annotations
 import tempfile
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -109,17 +110,21 @@ def _read_jdbc_partitioned(
 
 
 def table_exists(spark: SparkSession, ref: TableRef | str) -> bool:
+    """Whether the table exists; a Parquet folder without data files counts as absent."""
     ref = TableRef.of(ref)
     if ref.kind == "catalog":
         return spark.catalog.tableExists(ref.location)
     if ref.kind == "parquet":
-        jvm_path = spark._jvm.org.apache.hadoop.fs.Path(ref.location)
-        fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-        return fs.exists(jvm_path)
+        try:
+            spark.read.parquet(ref.location).schema
+            return True
+        except AnalysisException:
+            return False
     try:
         read_table(spark, ref).schema
         return True
     except Exception:
+        # A JDBC driver reports a missing table with its own exception types.
         return False
 
 
