@@ -82,3 +82,14 @@ def test_tokenize_with_builds_the_segmenter_once_per_task(spark):
     df = spark.createDataFrame([(i, "x") for i in range(20)], "id int, content string").coalesce(1)
     counts = sorted(int(r.tokens[1]) for r in tokenize_with(df, counting_factory).collect())
     assert counts == list(range(1, 21))
+
+
+def test_segmented_tokens_concatenate_to_content(spark, data_root):
+    tables = data_root / "odd"
+    lexicon = read_table(spark, str(tables / "lexicon.parquet"))
+    messages = read_table(spark, str(tables / "message_store.parquet")).select("id", "content")
+    for r in segment_with_lexicon(messages, lexicon, 4).collect():
+        if r.content is None:
+            assert r.tokens is None
+        else:
+            assert "".join(r.tokens) == r.content and all(r.tokens)
