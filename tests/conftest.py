@@ -35,6 +35,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="msgstats-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
