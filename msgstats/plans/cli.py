@@ -74,16 +74,9 @@ def cmd_lines_to_word_table(args) -> None:
 
 
 def cmd_merge_words(args) -> None:
-    from msgstats.plans.word_table import merge_conflicts, merge_word_table
-    from msgstats.sources.tables import read_table, write_table
+    from msgstats.plans.word_table import replace_word_table_with_merge
 
-    spark = _session()
-    stored = read_table(spark, args.words)
-    messages = read_table(spark, args.messages)
-    merged = merge_word_table(stored, messages).checkpoint()
-    if args.conflicts:
-        write_table(merge_conflicts(stored, messages), args.conflicts, mode="overwrite")
-    write_table(merged, args.words, mode="overwrite")
+    replace_word_table_with_merge(_session(), args.messages, args.words, args.conflicts)
 
 
 def cmd_export_training(args) -> None:

@@ -129,3 +129,27 @@ def store_word_table(
     if conflicts_target is not None:
         write_table(report, conflicts_target, mode="overwrite")
     return report
+
+
+def replace_word_table_with_merge(
+    spark,
+    messages,
+    words,
+    conflicts_target=None,
+) -> DataFrame:
+    """Merge the training counts into the stored word table ``words`` and replace it.
+
+    New words equal to stored ones ignoring case and accents go to
+    ``conflicts_target`` when given. The merged table is checkpointed first, since a
+    table cannot be overwritten while the same query reads it.
+    """
+    from msgstats.sources.tables import checkpoint_dir, read_table, write_table
+
+    checkpoint_dir(spark)
+    stored = read_table(spark, words)
+    message_rows = read_table(spark, messages)
+    merged = merge_word_table(stored, message_rows).checkpoint()
+    if conflicts_target is not None:
+        write_table(merge_conflicts(stored, message_rows), conflicts_target, mode="overwrite")
+    write_table(merged, words, mode="overwrite")
+    return merged

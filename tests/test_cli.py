@@ -26,3 +26,19 @@ def test_train_and_fill_predictions(spark, scratch, data_root):
     stored = read_table(spark, f"{scratch}/messages")
     held = stored.where("is_train = 0")
     assert held.count() > 0 and held.where("predicted_label IS NULL").count() == 0
+
+
+def test_merge_words_replaces_the_table(spark, scratch):
+    messages = spark.createDataFrame(
+        [(1, 1, 1, "Win now"), (2, 1, 0, "win later")], "id bigint, is_train int, true_label int, content string"
+    )
+    messages.write.parquet(f"{scratch}/messages")
+    words = spark.createDataFrame(
+        [(5, "now", 2, 0, 0.0)], "id bigint, word string, true_pos_num bigint, true_neg_num bigint, true_neg_pro double"
+    )
+    words.write.parquet(f"{scratch}/words")
+    main(["merge-words", "--messages", f"{scratch}/messages", "--words", f"{scratch}/words", "--conflicts", f"{scratch}/conflicts"])
+    got = {r.word: (r.id, r.true_pos_num, r.true_neg_num) for r in read_table(spark, f"{scratch}/words").collect()}
+    assert got == {"now": (5, 3, 0), "Win": (6, 1, 0), "later": (7, 0, 1), "win": (8, 0, 1)}
+    conflicts = read_table(spark, f"{scratch}/conflicts").collect()
+    assert conflicts == []
