@@ -47,6 +47,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def odd_tables(data_root) -> Path:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    tables = data_root / "odd"
+    if not tables.exists():
+        pytest.skip("no odd tables")
+    return tables
+
+
 @pytest.fixture()
 def scratch() -> Path:
     return Path(tempfile.mkdtemp(prefix="msgstats-test-"))

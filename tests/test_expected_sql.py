@@ -18,8 +18,5 @@ def test_query_matches_expected_sql(spark, data_root, name, scale):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_expected_sql_on_odd_rows(spark, data_root, name):
-    tables = data_root / "odd"
-    if not tables.exists():
-        pytest.skip("no odd tables")
-    assert_same_rows(getattr(jobs, name)(spark, str(tables)), tables, sql_text(name))
+def test_query_matches_expected_sql_on_odd_rows(spark, odd_tables, name):
+    assert_same_rows(getattr(jobs, name)(spark, str(odd_tables)), odd_tables, sql_text(name))

@@ -201,17 +201,17 @@ def _brute_force_word_audit(pdf):
     return sorted(out, key=repr)
 
 
-def test_audit_word_table_on_odd_rows(spark, data_root):
-    path = data_root / "odd" / "word_store.parquet"
+def test_audit_word_table_on_odd_rows(spark, odd_tables):
+    path = odd_tables / "word_store.parquet"
     pdf = pd.read_parquet(path, columns=["id", "word", "true_pos_num", "true_neg_num", "true_neg_pro"])
     got = sorted(((r.id, r.word, r.check_name) for r in audit_word_table(read_table(spark, str(path))).collect()), key=repr)
     assert got == _brute_force_word_audit(pdf)
 
 
-def test_word_key_conflicts_on_odd_training_words(spark, data_root):
+def test_word_key_conflicts_on_odd_training_words(spark, odd_tables):
     from msgstats.operators.stats import word_stats
 
-    messages = read_table(spark, str(data_root / "odd" / "message_store.parquet"))
+    messages = read_table(spark, str(odd_tables / "message_store.parquet"))
     words = [r.word for r in word_stats(messages).select("word").collect()]
     keys = Counter(fold(w) for w in words)
     want = sorted(

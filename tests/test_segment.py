@@ -84,8 +84,8 @@ def test_tokenize_with_builds_the_segmenter_once_per_task(spark):
     assert counts == list(range(1, 21))
 
 
-def test_segmented_tokens_concatenate_to_content(spark, data_root):
-    tables = data_root / "odd"
+def test_segmented_tokens_concatenate_to_content(spark, odd_tables):
+    tables = odd_tables
     lexicon = read_table(spark, str(tables / "lexicon.parquet"))
     messages = read_table(spark, str(tables / "message_store.parquet")).select("id", "content")
     for r in segment_with_lexicon(messages, lexicon, 4).collect():
