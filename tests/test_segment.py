@@ -29,7 +29,7 @@ def brute_force_segment(text: str, words: set[str], max_len: int) -> list[str]:
     return out
 
 
-def test_lexicon_fixture(spark):
+def test_lexicon_examples(spark):
     lexicon = spark.createDataFrame([(w,) for w in LEXICON] + [(" 免费　",), (None,), ("",)], "word string")
     texts = ["免费领取大奖", "明天去开会", "研究生命", "", None, "Win 免费!"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, content string")
