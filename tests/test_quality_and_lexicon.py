@@ -6,6 +6,7 @@ import unicodedata
 from collections import Counter
 
 import pandas as pd
+import pytest
 import regex
 
 from msgstats.operators import stopwords as stop_ops
@@ -93,8 +94,11 @@ def test_audit_message_store_made_up_rows(spark):
     )
 
 
-def test_lexicon_coverage_and_candidates(spark, data_root):
-    tables = data_root / "sf0.001"
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lexicon_coverage_and_candidates(spark, data_root, scale):
+    tables = data_root / scale
+    if not tables.exists():
+        pytest.skip("no such tables")
     messages = read_table(spark, str(tables / "message_store.parquet"))
     lexicon = read_table(spark, str(tables / "lexicon.parquet"))
     segmented = segment_with_lexicon(messages.select("true_label", "content"), lexicon, 4)
