@@ -24,8 +24,9 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
         "_join_key",
         F.struct(F.col(left_key).isNull().alias("missing"), F.coalesce(F.col(left_key), salt).alias("value")),
     )
+    key_type = left.schema[left_key].dataType
     facts = right.withColumn(
         "_join_key",
-        F.struct(F.lit(False).alias("missing"), F.col(right_key).cast(left.schema[left_key].dataType).alias("value")),
+        F.struct(F.lit(False).alias("missing"), F.col(right_key).cast(key_type).alias("value")),
     ).drop(right_key)
     return keyed.join(facts, "_join_key", "left").drop("_join_key")

@@ -67,7 +67,9 @@ def _walk(run: Column, matches: Column) -> Column:
     def step(acc: Column, m: Column) -> Column:
         taken = F.struct(
             (m["i"] + m["L"]).alias("pos"),
-            F.concat(acc["toks"], _chars(run, acc["pos"], m["i"]), F.array(run.substr(m["i"] + 1, m["L"]))).alias("toks"),
+            F.concat(
+                acc["toks"], _chars(run, acc["pos"], m["i"]), F.array(run.substr(m["i"] + 1, m["L"]))
+            ).alias("toks"),
         )
         return F.when(m["i"] < acc["pos"], acc).otherwise(taken)
 
@@ -88,9 +90,13 @@ def segment_texts(texts: DataFrame, lexicon: DataFrame, max_word_len: int) -> Da
     starts = runs.select("_text", "k", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 2)).alias("i"))
     lengths = starts.select(
         "_text", "k", "i", "run",
-        F.explode(F.sequence(F.lit(2), F.least(F.lit(max_word_len), F.length("run") - F.col("i")))).alias("L"),
+        F.explode(
+            F.sequence(F.lit(2), F.least(F.lit(max_word_len), F.length("run") - F.col("i")))
+        ).alias("L"),
+    )
+    candidates = lengths.select(
+        "_text", "k", "i", "L", F.col("run").substr(F.col("i") + 1, F.col("L")).alias("word")
     )
-    candidates = lengths.select("_text", "k", "i", "L", F.col("run").substr(F.col("i") + 1, F.col("L")).alias("word"))
     found = candidates.join(words, "word", "left_semi")
     longest = found.groupBy("_text", "k", "i").agg(F.max("L").alias("L"))
     per_text = longest.groupBy("_text").agg(F.collect_list(F.struct("k", "i", "L")).alias("_m"))
@@ -175,7 +181,9 @@ def lexicon_coverage(segmented: DataFrame, tokens_col: str = "tokens") -> DataFr
         F.col("true_label").cast("int"),
         "han_chars",
         "covered_chars",
-        F.try_divide(F.col("covered_chars").cast("double"), F.col("han_chars").cast("double")).alias("coverage"),
+        F.try_divide(
+            F.col("covered_chars").cast("double"), F.col("han_chars").cast("double")
+        ).alias("coverage"),
         "words",
     )
 
@@ -188,7 +196,9 @@ def lexicon_candidates(messages: DataFrame, lexicon: DataFrame, min_count: int =
     the aggregated bigrams.
     """
     runs = messages.select(
-        "id", "true_label", F.explode(F.regexp_extract_all("content", F.lit(r"\p{IsHan}{2,}"), 0)).alias("run")
+        "id",
+        "true_label",
+        F.explode(F.regexp_extract_all("content", F.lit(r"\p{IsHan}{2,}"), 0)).alias("run"),
     )
     pairs = runs.select(
         "id", "true_label", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 2)).alias("i")
@@ -197,7 +207,9 @@ def lexicon_candidates(messages: DataFrame, lexicon: DataFrame, min_count: int =
     totals = per_message.groupBy("bigram").agg(
         F.sum("n").cast("bigint").alias("occurrences"),
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.when(F.col("true_label") == 1, F.col("n")).otherwise(0)).cast("bigint").alias("spam_occurrences"),
+        F.sum(F.when(F.col("true_label") == 1, F.col("n")).otherwise(0))
+        .cast("bigint")
+        .alias("spam_occurrences"),
     ).where(F.col("occurrences") >= min_count)
     known = lexicon.select(strip_space("word").alias("bigram")).where(F.col("bigram").isNotNull())
     return totals.join(broadcast_if_small(known.distinct()), "bigram", "left_anti")

@@ -97,7 +97,11 @@ def cmd_fill(args) -> None:
         if not args.stopwords:
             raise SystemExit("--stopwords is needed")
         stop = read_table(spark, args.stopwords)
-        step = {"stopwords": fill.fill_stopword_counts, "clean": fill.fill_clean_tokens, "keywords": fill.fill_keywords}
+        step = {
+            "stopwords": fill.fill_stopword_counts,
+            "clean": fill.fill_clean_tokens,
+            "keywords": fill.fill_keywords,
+        }
         step[args.what](spark, args.messages, stop)
     elif args.what == "vectors":
         fill.fill_word_vectors(spark, args.messages)
@@ -182,7 +186,9 @@ def build_parser() -> argparse.ArgumentParser:
     p.set_defaults(func=cmd_export_training)
 
     p = sub.add_parser("fill", help="fill computed columns of the stored message or word table")
-    p.add_argument("what", choices=["stopwords", "clean", "keywords", "vectors", "predictions", "predicted-counts"])
+    p.add_argument(
+        "what", choices=["stopwords", "clean", "keywords", "vectors", "predictions", "predicted-counts"]
+    )
     p.add_argument("--messages", required=True)
     p.add_argument("--stopwords")
     p.add_argument("--words")

@@ -30,7 +30,10 @@ def replace_columns(base: DataFrame, updates: DataFrame, key: str, columns: list
     joined = base.join(marked, key, "left")
     out = [
         (
-            F.when(F.col("_updated"), F.col(f"_new_{c}")).otherwise(F.col(c)).cast(base.schema[c].dataType).alias(c)
+            F.when(F.col("_updated"), F.col(f"_new_{c}"))
+            .otherwise(F.col(c))
+            .cast(base.schema[c].dataType)
+            .alias(c)
             if c in columns
             else F.col(c)
         )
@@ -39,7 +42,9 @@ def replace_columns(base: DataFrame, updates: DataFrame, key: str, columns: list
     return joined.select(*out)
 
 
-def fill_table(spark: SparkSession, target: TableRef | str, updates: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def fill_table(
+    spark: SparkSession, target: TableRef | str, updates: DataFrame, key: str, columns: list[str]
+) -> DataFrame:
     """Replace ``columns`` of the stored table ``target`` from ``updates`` and overwrite it."""
     checkpoint_dir(spark)
     base = read_table(spark, target)
