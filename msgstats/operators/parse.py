@@ -78,6 +78,19 @@ def _base_reason() -> Column:
     )
 
 
+def _stored_hits(stored: DataFrame, batch_ids: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Distinct stored ids that occur among ``batch_ids``.
+
+    The batch's ids are the broadcast build side when the batch's line count proves
+    them small. The join key is wrapped in a struct, which is never NULL, so Catalyst
+    infers no NOT NULL filter for the batch side; such a filter would be pushed into
+    the line scan and parse every line there once more.
+    """
+    build = broadcast_if_bounded(batch_ids.select(F.struct("id").alias("_k")), parsed)
+    probe = stored.where(F.col("id").isNotNull()).select(F.struct("id").alias("_k"))
+    return probe.join(build, "_k", "left_semi").select(F.col("_k.id").alias("id")).distinct()
+
+
 def validate_lines(
     parsed: DataFrame,
     stored: DataFrame | None = None,
@@ -106,13 +119,7 @@ def validate_lines(
         .where(F.col("_valid_lines") > 0)
     )
     if stored is not None and check_existing:
-        batch_ids = broadcast_if_bounded(per_id.select("id"), parsed)
-        hits = (
-            stored.select("id")
-            .join(batch_ids, "id", "left_semi")
-            .distinct()
-            .withColumn("_in_store", F.lit(True))
-        )
+        hits = _stored_hits(stored, per_id.select("id"), parsed).withColumn("_in_store", F.lit(True))
         per_id = per_id.join(hits, "id", "left")
     else:
         per_id = per_id.withColumn("_in_store", F.lit(None).cast("boolean"))
@@ -185,12 +192,7 @@ def validate_files(parsed: DataFrame, known: DataFrame | None = None) -> DataFra
         F.min(F.when(F.col("_n") == 1, F.col("_file"))).alias("_accept_file")
     )
     if known is not None:
-        hits = (
-            known.select("id")
-            .join(broadcast_if_bounded(per_id.select("id"), parsed), "id", "left_semi")
-            .distinct()
-            .withColumn("_in_store", F.lit(True))
-        )
+        hits = _stored_hits(known, per_id.select("id"), parsed).withColumn("_in_store", F.lit(True))
         per_id = per_id.join(hits, "id", "left")
     else:
         per_id = per_id.withColumn("_in_store", F.lit(None).cast("boolean"))
