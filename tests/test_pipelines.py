@@ -193,3 +193,29 @@ def test_lines_to_word_table_and_merge(spark, scratch):
     assert merged["zzz"] == (8, 0, 1)
     assert merged["win"] == (6, 3, 0)
     assert words.count() == 7
+
+
+def test_raw_files_give_the_same_lines_and_reasons(spark, scratch, data_root):
+    import pandas as pd
+
+    table = pd.read_parquet(data_root / "sf0.001" / "sms_lines.parquet")
+    table = table.drop_duplicates(["file_name", "line_no"]).sort_values(["file_name", "line_no"])
+    root = scratch / "delivered"
+    for name, group in table.groupby("file_name"):
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as out:
+            for value in group.value:
+                out.write(value + "\n")
+    lines = read_lines(spark, str(root) + "/inbox/*/*/*/*/*")
+    got = sorted((r.file_name.split("/delivered/", 1)[1], r.line_no, r.value) for r in lines.collect())
+    want = sorted(zip(table.file_name, table.line_no, table.value))
+    assert got == want
+
+    stored = read_table(spark, str(data_root / "sf0.001" / "message_store.parquet"))
+    from_files = validate_lines(parse_lines(lines), stored)
+    from_table = validate_lines(
+        parse_lines(spark.createDataFrame(table[["file_name", "line_no", "value"]])), stored
+    )
+    as_pairs = lambda df: sorted((r.line_no, r.value, r.reject_reason) for r in df.collect())
+    assert as_pairs(from_files) == as_pairs(from_table)
