@@ -48,3 +48,38 @@ def test_held_out_rows_change_nothing(spark, data_root):
         "content", F.when(F.col("is_train") == 0, F.lit("something else entirely")).otherwise(F.col("content"))
     )
     assert sorted(tuple(r) for r in word_stats(scrambled).collect()) == base
+
+
+def _scans(plan: str) -> list[str]:
+    return [line.strip() for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line]
+
+
+def test_training_export_prunes_and_pushes_down(spark, data_root):
+    from msgstats.plans import jobs
+
+    plan = _plan(jobs.training_export(spark, str(data_root / "sf0.001")))
+    scans = _scans(plan)
+    assert len(scans) == 1
+    assert "ReadSchema: struct<id:bigint,is_train:int,true_label:int,split_result_string:string>" in scans[0]
+    assert "EqualTo(is_train,1)" in scans[0]
+
+
+def test_validation_reads_only_the_columns_it_needs(spark, data_root):
+    from msgstats.plans import jobs
+
+    plan = _plan(jobs.validate_lines(spark, str(data_root / "sf0.001")))
+    for scan in _scans(plan):
+        if "message_store" in scan:
+            assert "ReadSchema: struct<id:bigint>" in scan
+        else:
+            assert "file_time" not in scan.split("ReadSchema:")[1]
+
+
+def test_segmentation_reads_id_and_content_only(spark, data_root):
+    from msgstats.plans import jobs
+
+    plan = _plan(jobs.segment_with_lexicon(spark, str(data_root / "sf0.001")))
+    for scan in _scans(plan):
+        if "message_store" in scan:
+            schema = scan.split("ReadSchema:")[1]
+            assert "split_result_string" not in schema and "keyword1" not in schema
