@@ -59,6 +59,19 @@ def cmd_ingest(args) -> None:
     )
 
 
+def cmd_validate(args) -> None:
+    from msgstats.operators.parse import parse_lines, validate_lines
+    from msgstats.sources.tables import read_table, table_exists, write_table
+
+    spark = _session()
+    stored = read_table(spark, args.messages) if table_exists(spark, args.messages) else None
+    checked = validate_lines(parse_lines(_lines(spark, args.lines)), stored)
+    if args.rejects_only:
+        checked = checked.where("reject_reason IS NOT NULL")
+    out = checked.select("file_name", "line_no", "value", "id", "reject_reason")
+    write_table(out, args.out, mode=args.mode)
+
+
 def cmd_upsert(args) -> None:
     from msgstats.plans.ingest import upsert_messages
 
@@ -160,6 +173,14 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--partition-by-train", action="store_true", help="lay a new table out by is_train")
     p.set_defaults(func=cmd_ingest)
 
+    p = sub.add_parser("validate", help="check delivered lines without loading them")
+    p.add_argument("--lines", required=True)
+    p.add_argument("--messages", required=True, help="the message table whose ids count as existing")
+    p.add_argument("--out", required=True)
+    p.add_argument("--rejects-only", action="store_true")
+    p.add_argument("--mode", default="errorifexists")
+    p.set_defaults(func=cmd_validate)
+
     p = sub.add_parser("upsert", help="insert or replace delivered lines by id")
     p.add_argument("--lines", required=True)
     p.add_argument("--messages", required=True)

@@ -42,3 +42,15 @@ def test_merge_words_replaces_the_table(spark, scratch):
     assert got == {"now": (5, 3, 0), "Win": (6, 1, 0), "later": (7, 0, 1), "win": (8, 0, 1)}
     conflicts = read_table(spark, f"{scratch}/conflicts").collect()
     assert conflicts == []
+
+
+def test_validate_writes_reasons(spark, scratch):
+    (scratch / "in").mkdir()
+    # Made up for the test: one good line, one repeated id, one bad label.
+    (scratch / "in" / "a.tsv").write_text("1\t1\tok\n2\t0\tx\n2\t0\ty\n3\tspam\tz\n", encoding="utf-8")
+    main([
+        "validate", "--lines", str(scratch / "in"), "--messages", f"{scratch}/none",
+        "--out", f"{scratch}/reasons", "--rejects-only",
+    ])
+    got = sorted((r.line_no, r.reject_reason) for r in read_table(spark, f"{scratch}/reasons").collect())
+    assert got == [(2, "duplicate_id"), (3, "duplicate_id"), (4, "bad_label")]
