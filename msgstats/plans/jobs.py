@@ -402,3 +402,9 @@ def spam_share_by_carrier_day(spark: SparkSession, tables_dir: str) -> DataFrame
     bulk campaigns as they start.
     """
     return deliveries.spam_share_by_carrier_day(_validated(spark, tables_dir))
+
+
+def spam_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier-days whose spam share is at least twice, and 0.2 above, the carrier's mean
+    of the previous 7 days, on days with 20 or more loadable lines."""
+    return deliveries.spam_burst_alerts(_validated(spark, tables_dir))
