@@ -217,5 +217,7 @@ def test_raw_files_give_the_same_lines_and_reasons(spark, scratch, data_root):
     from_table = validate_lines(
         parse_lines(spark.createDataFrame(table[["file_name", "line_no", "value"]])), stored
     )
-    as_pairs = lambda df: sorted((r.line_no, r.value, r.reject_reason) for r in df.collect())
-    assert as_pairs(from_files) == as_pairs(from_table)
+    def reasons(df):
+        return sorted((r.line_no, r.value, r.reject_reason) for r in df.collect())
+
+    assert reasons(from_files) == reasons(from_table)
