@@ -135,6 +135,37 @@ def cmd_train(args) -> None:
     store_model(train_naive_bayes(read_table(spark, args.messages)), args.out, mode=args.mode)
 
 
+def cmd_stream_ingest(args) -> None:
+    from msgstats.plans.fill import load_model
+    from msgstats.sources.tables import read_table, table_exists
+    from msgstats.streaming.ingest import IngestStreamPaths, start_ingest_stream
+
+    spark = _session()
+    paths = IngestStreamPaths(
+        landing=args.landing, messages=args.messages, quarantine=args.quarantine,
+        outcomes=args.outcomes, checkpoint=args.checkpoint,
+    )
+    stored = read_table(spark, args.stored) if args.stored and table_exists(spark, args.stored) else None
+    model = load_model(spark, args.model) if args.model else None
+    query = start_ingest_stream(
+        spark, paths, stored, model=model, max_files_per_trigger=args.max_files_per_trigger,
+        available_now=args.available_now,
+    )
+    query.awaitTermination()
+
+
+def cmd_stream_word_stats(args) -> None:
+    from msgstats.streaming.word_stats import start_word_stats_stream
+
+    spark = _session()
+    schema = spark.read.parquet(args.messages).schema
+    query = start_word_stats_stream(
+        spark, args.messages, schema, args.out, args.checkpoint,
+        max_files_per_trigger=args.max_files_per_trigger, available_now=args.available_now,
+    )
+    query.awaitTermination()
+
+
 def cmd_query(args) -> None:
     from msgstats.plans import jobs
     from msgstats.sources.tables import write_table
@@ -222,6 +253,26 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--mode", default="overwrite")
     p.set_defaults(func=cmd_train)
 
+    p = sub.add_parser("stream-ingest", help="ingest delivered line files continuously")
+    p.add_argument("--landing", required=True, help="folder (or glob) of delivered Parquet line files")
+    p.add_argument("--messages", required=True, help="folder the accepted messages are appended to")
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--outcomes", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--stored", help="message table whose ids count as existing")
+    p.add_argument("--model", help="a stored naive Bayes model to score accepted lines")
+    p.add_argument("--max-files-per-trigger", type=int, default=16)
+    p.add_argument("--available-now", action="store_true", help="process what has arrived, then stop")
+    p.set_defaults(func=cmd_stream_ingest)
+
+    p = sub.add_parser("stream-word-stats", help="keep word statistics of appended messages current")
+    p.add_argument("--messages", required=True, help="folder (or glob) of appended message files")
+    p.add_argument("--out", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--max-files-per-trigger", type=int, default=16)
+    p.add_argument("--available-now", action="store_true")
+    p.set_defaults(func=cmd_stream_word_stats)
+
     p = sub.add_parser("query", help="run one query over a folder of Parquet tables and store its result")
     p.add_argument("name")
     p.add_argument("--tables", required=True)

@@ -54,3 +54,27 @@ def test_validate_writes_reasons(spark, scratch):
     ])
     got = sorted((r.line_no, r.reject_reason) for r in read_table(spark, f"{scratch}/reasons").collect())
     assert got == [(2, "duplicate_id"), (3, "duplicate_id"), (4, "bad_label")]
+
+
+def test_stream_commands(spark, scratch, data_root):
+    import datetime as dt
+
+    # Made up for the test: two delivered files.
+    rows = [
+        ("inbox/a/2026/03/01/1.tsv", 1, dt.datetime(2026, 3, 1), "1\t1\twin now"),
+        ("inbox/a/2026/03/02/2.tsv", 1, dt.datetime(2026, 3, 2), "2\t0\tsee you"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, file_time timestamp, value string")
+    lines.coalesce(1).write.parquet(f"{scratch}/landing")
+    main([
+        "stream-ingest", "--landing", f"{scratch}/landing", "--messages", f"{scratch}/messages",
+        "--quarantine", f"{scratch}/rejects", "--outcomes", f"{scratch}/outcomes",
+        "--checkpoint", f"{scratch}/ckpt", "--available-now",
+    ])
+    assert sorted(r.id for r in read_table(spark, f"{scratch}/messages").collect()) == [1, 2]
+    main([
+        "stream-word-stats", "--messages", f"{scratch}/messages", "--out", f"{scratch}/stats",
+        "--checkpoint", f"{scratch}/ckpt2", "--available-now",
+    ])
+    stats = {r.word: (r.true_pos_num, r.true_neg_num) for r in read_table(spark, f"{scratch}/stats").collect()}
+    assert stats == {"win": (1, 0), "now": (1, 0), "see": (0, 1), "you": (0, 1)}
