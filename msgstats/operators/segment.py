@@ -61,7 +61,11 @@ def _chars(text: Column, start: Column, stop: Column) -> Column:
 
 
 def _walk(run: Column, matches: Column) -> Column:
-    """Tokens of one Han run given its matches (i, L) sorted by position i."""
+    """Tokens of one Han run given its matches (i, L) sorted by position i.
+
+    Each step appends to the token array, so the cost grows with the square of the
+    run's length; message-sized runs of a few thousand characters stay cheap.
+    """
     start = F.struct(F.lit(0).alias("pos"), _empty_tokens().alias("toks"))
 
     def step(acc: Column, m: Column) -> Column:
