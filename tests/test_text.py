@@ -115,3 +115,25 @@ def test_stored_format_round_trip_property(spark, token_lists):
         if all("/" not in tok for tok in r.t) and r.t:
             assert survives
         assert "".join(r.d).replace("/", "") == "".join(r.t).replace("/", "")
+
+
+_mixed = st.sampled_from(
+    list("aZé")
+    + ["é", "é", "ß", "ǅ"]
+    + list("0١９")
+    + list("中文字")
+    + list("Жжω")
+    + ["😀", "❤️", "́"]
+    + list(" \t\n　\xa0 ,.!?，。/\\\"'_-")
+)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.lists(_mixed, max_size=25).map("".join), min_size=1, max_size=15))
+def test_tokens_match_python_regex(spark, texts):
+    import regex
+
+    pattern = regex.compile(r"[\p{L}\p{M}\p{Nd}--\p{Han}]+|.", regex.V1 | regex.S)
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    for text, tokens in df.select("c", tokenize("c")).collect():
+        assert tokens == pattern.findall(text)
