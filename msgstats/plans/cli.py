@@ -174,7 +174,21 @@ def cmd_query(args) -> None:
     query = getattr(jobs, args.name, None)
     if query is None or args.name.startswith("_"):
         raise SystemExit(f"unknown query {args.name!r}")
-    write_table(query(spark, args.tables), args.out, mode=args.mode)
+    params = dict(_parse_param(text) for text in args.param)
+    write_table(query(spark, args.tables, **params), args.out, mode=args.mode)
+
+
+def _parse_param(text: str) -> tuple[str, object]:
+    """NAME=VALUE with VALUE read as an integer or a number when it is one."""
+    name, sep, value = text.partition("=")
+    if not sep or not name:
+        raise SystemExit(f"expected NAME=VALUE, got {text!r}")
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            pass
+    return name, value
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -276,6 +290,7 @@ def build_parser() -> argparse.ArgumentParser:
     p = sub.add_parser("query", help="run one query over a folder of Parquet tables and store its result")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
+    p.add_argument("--param", action="append", default=[], help="a job parameter, e.g. k=20 or label=0")
     p.add_argument("--out", required=True)
     p.add_argument("--mode", default="errorifexists")
     p.set_defaults(func=cmd_query)

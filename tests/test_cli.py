@@ -78,3 +78,12 @@ def test_stream_commands(spark, scratch, data_root):
     ])
     stats = {r.word: (r.true_pos_num, r.true_neg_num) for r in read_table(spark, f"{scratch}/stats").collect()}
     assert stats == {"win": (1, 0), "now": (1, 0), "see": (0, 1), "you": (0, 1)}
+
+
+def test_query_parameters(spark, scratch, data_root):
+    main([
+        "query", "top_words_per_class", "--tables", str(data_root / "sf0.001"),
+        "--out", f"{scratch}/top", "--param", "k=3",
+    ])
+    got = read_table(spark, f"{scratch}/top").collect()
+    assert max(r.word_rank for r in got) == 3 and len(got) == 6
