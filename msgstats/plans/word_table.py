@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgstats.functions.text import strip_space
@@ -10,6 +10,7 @@ from msgstats.operators.ids import assign_word_ids
 from msgstats.operators.quality import new_word_conflicts
 from msgstats.operators.sizing import broadcast_if_small
 from msgstats.operators.stats import ham_share, word_stats
+from msgstats.sources.tables import TableRef
 
 # The word table: name and SQL type of its 11 columns, in stored order.
 WORD_COLUMNS = (
@@ -111,9 +112,9 @@ def word_table_with_topics(messages: DataFrame, topics: DataFrame) -> DataFrame:
 
 def store_word_table(
     messages: DataFrame,
-    target,
+    target: TableRef | str,
     mode: str = "errorifexists",
-    conflicts_target=None,
+    conflicts_target: TableRef | str | None = None,
 ) -> DataFrame:
     """Write the word table (failing if it exists unless ``mode="overwrite"``) and its key report.
 
@@ -132,10 +133,10 @@ def store_word_table(
 
 
 def replace_word_table_with_merge(
-    spark,
-    messages,
-    words,
-    conflicts_target=None,
+    spark: SparkSession,
+    messages: TableRef | str,
+    words: TableRef | str,
+    conflicts_target: TableRef | str | None = None,
 ) -> DataFrame:
     """Merge the training counts into the stored word table ``words`` and replace it.
 
