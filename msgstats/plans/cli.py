@@ -178,6 +178,18 @@ def cmd_query(args) -> None:
     write_table(query(spark, args.tables, **params), args.out, mode=args.mode)
 
 
+def cmd_list(args) -> None:
+    import inspect
+
+    from msgstats.plans import jobs
+
+    for name, func in inspect.getmembers(jobs, inspect.isfunction):
+        if name.startswith("_") or name == "table" or func.__module__ != jobs.__name__:
+            continue
+        summary = " ".join((inspect.getdoc(func) or "").split())
+        print(f"{name}: {summary}")
+
+
 def _parse_param(text: str) -> tuple[str, object]:
     """NAME=VALUE with VALUE read as an integer or a number when it is one."""
     name, sep, value = text.partition("=")
@@ -287,6 +299,9 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--available-now", action="store_true")
     p.set_defaults(func=cmd_stream_word_stats)
 
+    p = sub.add_parser("list", help="list the queries the query command runs")
+    p.set_defaults(func=cmd_list)
+
     p = sub.add_parser("query", help="run one query over a folder of Parquet tables and store its result")
     p.add_argument("name")
     p.add_argument("--tables", required=True)

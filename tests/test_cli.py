@@ -87,3 +87,9 @@ def test_query_parameters(spark, scratch, data_root):
     ])
     got = read_table(spark, f"{scratch}/top").collect()
     assert max(r.word_rank for r in got) == 3 and len(got) == 6
+
+
+def test_list_names_every_job(capsys):
+    main(["list"])
+    names = {line.split(":", 1)[0] for line in capsys.readouterr().out.splitlines()}
+    assert {"word_stats", "build_word_table", "near_duplicate_clusters", "spam_burst_alerts"} <= names
