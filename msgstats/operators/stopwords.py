@@ -36,8 +36,8 @@ def _per_token_join(
 ) -> DataFrame:
     """Token occurrences with their position and a stopword flag, joined as a table."""
     occ = messages.select(
-        "id", F.posexplode(tokens_of(messages, tokens)).alias("pos", "word")
-    )
+        "id", F.posexplode_outer(tokens_of(messages, tokens)).alias("pos", "word")
+    ).where(F.col("word").isNotNull())
     stop = broadcast_if_small(stopword_set(stopwords).withColumn("_stop", F.lit(True)))
     return occ.join(stop, "word", "left").withColumn("_stop", F.coalesce("_stop", F.lit(False)))
 
