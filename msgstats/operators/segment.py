@@ -88,7 +88,7 @@ def segment_texts(texts: DataFrame, lexicon: DataFrame, max_word_len: int) -> Da
     if max_word_len < 2:
         return texts.select("_text", tokenize("_text").alias("tokens"))
     words = broadcast_if_small(lexicon_words(lexicon, max_word_len))
-    runs = texts.select("_text", F.posexplode(pieces).alias("k", "run")).where(
+    runs = texts.select("_text", F.posexplode_outer(pieces).alias("k", "run")).where(
         F.col("run").rlike(_HAN_START) & (F.length("run") >= 2)
     )
     starts = runs.select("_text", "k", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 2)).alias("i"))
@@ -202,9 +202,9 @@ def lexicon_candidates(messages: DataFrame, lexicon: DataFrame, min_count: int =
     runs = messages.select(
         "id",
         "true_label",
-        F.explode(F.regexp_extract_all("content", F.lit(r"\p{IsHan}{2,}"), 0)).alias("run"),
+        F.explode_outer(F.regexp_extract_all("content", F.lit(r"\p{IsHan}{2,}"), 0)).alias("run"),
     )
-    pairs = runs.select(
+    pairs = runs.where(F.col("run").isNotNull()).select(
         "id", "true_label", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 2)).alias("i")
     ).select("id", "true_label", F.col("run").substr(F.col("i") + 1, F.lit(2)).alias("bigram"))
     per_message = pairs.groupBy("bigram", "id", "true_label").agg(F.count(F.lit(1)).alias("n"))
