@@ -221,3 +221,19 @@ def test_raw_files_give_the_same_lines_and_reasons(spark, scratch, data_root):
         return sorted((r.line_no, r.value, r.reject_reason) for r in df.collect())
 
     assert reasons(from_files) == reasons(from_table)
+
+
+def test_rerun_of_a_finished_load_adds_nothing(spark, scratch):
+    _write_lines(scratch, "in.tsv", LINES)
+    lines = read_lines(spark, str(scratch / "in.tsv"))
+    target = str(scratch / "messages")
+    ingest_messages(spark, lines, target)
+    with pytest.raises(RejectedLines):
+        ingest_messages(spark, read_lines(spark, str(scratch / "in.tsv")), target)
+    ingest_messages(
+        spark, read_lines(spark, str(scratch / "in.tsv")), target,
+        on_invalid="quarantine", quarantine=str(scratch / "rejects"),
+    )
+    assert read_table(spark, target).count() == 4
+    reasons = {r.reject_reason for r in read_table(spark, str(scratch / "rejects")).collect()}
+    assert reasons == {"existing_id"}
