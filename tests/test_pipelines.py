@@ -237,3 +237,21 @@ def test_rerun_of_a_finished_load_adds_nothing(spark, scratch):
     assert read_table(spark, target).count() == 4
     reasons = {r.reject_reason for r in read_table(spark, str(scratch / "rejects")).collect()}
     assert reasons == {"existing_id"}
+
+
+def test_ingest_into_a_catalog_table(spark, scratch):
+    table = "msgstats_test.messages"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    _write_lines(scratch, "in.tsv", LINES)
+    ingest_messages(spark, read_lines(spark, str(scratch / "in.tsv")), f"catalog:{table}")
+    (scratch / "more").mkdir()
+    _write_lines(scratch / "more", "b.tsv", ["5\t0\tnew here", "1\t1\twin cash now"])
+    ingest_messages(
+        spark, read_lines(spark, str(scratch / "more")), f"catalog:{table}",
+        on_invalid="quarantine", quarantine=f"catalog:{table}_rejects",
+    )
+    ids = sorted(r.id for r in spark.table(table).collect())
+    assert ids == [1, 2, 3, 4, 5]
+    assert [r.reject_reason for r in spark.table(f"{table}_rejects").collect()] == ["existing_id"]
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"DROP TABLE IF EXISTS {table}_rejects")
