@@ -83,3 +83,12 @@ def test_segmentation_reads_id_and_content_only(spark, data_root):
         if "message_store" in scan:
             schema = scan.split("ReadSchema:")[1]
             assert "split_result_string" not in schema and "keyword1" not in schema
+
+
+def test_top_words_take_a_partial_top_k_before_the_shuffle(spark, data_root):
+    from msgstats.operators.stats import top_words_per_class
+
+    messages = spark.read.parquet(str(data_root / "sf0.001" / "message_store.parquet"))
+    plan = _plan(top_words_per_class(messages, 5))
+    assert plan.count("WindowGroupLimit") >= 2
+    assert "Partial" in plan and "Final" in plan
