@@ -92,3 +92,13 @@ def test_top_words_take_a_partial_top_k_before_the_shuffle(spark, data_root):
     plan = _plan(top_words_per_class(messages, 5))
     assert plan.count("WindowGroupLimit") >= 2
     assert "Partial" in plan and "Final" in plan
+
+
+def test_validation_does_not_parse_lines_in_the_scan(spark, data_root):
+    from msgstats.plans import jobs
+
+    plan = _plan(jobs.validate_lines(spark, str(data_root / "sf0.001")))
+    for line in plan.splitlines():
+        if "sms_lines" in line and "FileScan" in line:
+            assert "DataFilters: []" in line
+        assert not ("Filter" in line and "split(trim(" in line)
