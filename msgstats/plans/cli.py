@@ -19,8 +19,11 @@ def _session() -> SparkSession:
 
 
 def _lines(spark: SparkSession, path: str):
-    from msgstats.sources.tables import read_lines
+    """Delivered lines: raw text files, or a line table named with a table prefix."""
+    from msgstats.sources.tables import read_lines, read_table
 
+    if path.startswith(("parquet:", "catalog:", "jdbc:")):
+        return read_table(spark, path).select("file_name", "line_no", "file_time", "value")
     return read_lines(spark, path)
 
 
@@ -221,7 +224,10 @@ def build_parser() -> argparse.ArgumentParser:
     p.set_defaults(func=cmd_word_table)
 
     p = sub.add_parser("ingest", help="validate delivered lines and append them to the message table")
-    p.add_argument("--lines", required=True, help="path of the delivered text files")
+    p.add_argument(
+        "--lines", required=True,
+        help="path of the delivered text files, or a line table such as parquet:/lake/sms_lines",
+    )
     p.add_argument("--messages", required=True)
     p.add_argument("--on-invalid", default="error", choices=["error", "quarantine"])
     p.add_argument("--quarantine")

@@ -93,3 +93,17 @@ def test_list_names_every_job(capsys):
     main(["list"])
     names = {line.split(":", 1)[0] for line in capsys.readouterr().out.splitlines()}
     assert {"word_stats", "build_word_table", "near_duplicate_clusters", "spam_burst_alerts"} <= names
+
+
+def test_ingest_from_a_line_table(spark, scratch, data_root):
+    from msgstats.plans.ingest import prepare_ingest
+
+    lines = f"parquet:{data_root / 'sf0.001' / 'sms_lines.parquet'}"
+    main([
+        "ingest", "--lines", lines, "--messages", f"{scratch}/messages",
+        "--on-invalid", "quarantine", "--quarantine", f"{scratch}/rejects",
+    ])
+    # A fresh message folder: ids are checked against it, which is still empty.
+    want = sorted(r.id for r in prepare_ingest(read_table(spark, lines), None).accepted.collect())
+    got = sorted(r.id for r in read_table(spark, f"{scratch}/messages").collect())
+    assert got == want and got
