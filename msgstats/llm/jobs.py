@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgstats.llm import archive, contamination, interleave, language, packing, quality, reputation, token_store
+from msgstats.llm import (
+    archive,
+    contamination,
+    interleave,
+    language,
+    mixing_model,
+    packing,
+    quality,
+    reputation,
+    similarity_join,
+    token_store,
+)
 from msgstats.llm.shared import new_folder, stored
 from msgstats.llm.tokens import tokenizer_path
 
@@ -114,3 +125,21 @@ def token_store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = copies.select("doc_id", F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)).alias("copy"))
     places = token_store.locate(spark, path, keys)
     return token_store.read_documents(spark, path, places).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def similar_document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class under exact Jaccard similarity of four-word shingles, 0.85 or more."""
+    documents = _table(spark, tables_dir, "documents")
+    return similarity_join.similar_documents(documents, similarity=85, size=4).drop("row_key")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of every document under a mixing model and under word frequencies.
+
+    A fifth of the documents is held out: the models never learn from them.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    scored = mixing_model.score_texts(_table(spark, tables_dir, "documents"), learn_from=~held_out)
+    return scored.withColumn("held_out", ~F.col("learned")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
