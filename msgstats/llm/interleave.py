@@ -16,7 +16,8 @@ def interleave(
     The rows of each source are put in a seeded random order; row r of n gets the
     fraction (r + 1/2) / n. Sorted by that fraction, all sources run through the whole
     order at an even pace, so cutting it into equal pieces gives shards whose row
-    counts differ by one at most and whose rows per source differ by two at most.
+    counts differ by one at most. A source with share p of all rows is off its exact
+    number in a shard by 1 + p * (number of sources) at most.
 
     ``identity`` names the columns that tell rows apart; rows equal in all of them are
     interchangeable. A NULL source is a source of its own, an empty table gives an

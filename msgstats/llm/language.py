@@ -111,7 +111,7 @@ class Languages:
         feature, bounds = _trigrams(texts)
         n, size = len(texts), np.maximum(np.diff(bounds), 1)
         margin = {p: sums(w[feature], bounds) / size * SCALE + w[FEATURES] for p, w in zip(self.pairs, self.weights, strict=True)}
-        families = list(self.members)
+        families = sorted(self.members)
         family, score = self._choose(families, margin, n)
         out = np.empty(n, object)
         for k, name in enumerate(families):

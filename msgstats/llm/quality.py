@@ -2,7 +2,8 @@
 
 Two multinomials over hashed words and word pairs are counted, one on trusted
 documents and one on the whole corpus. A document's score is the mean log ratio of
-their probabilities over its n-grams: positive where it reads like trusted text.
+their probabilities over its n-grams: positive where it reads like trusted text. Its own
+n-grams are left out of the corpus's counts.
 Every document is kept or rejected by fixed thresholds; nothing is drawn at random.
 """
 
@@ -144,19 +145,24 @@ def score_quality(
     trusted = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("_q")).where("_q = 1")
     trusted = trusted.select("doc_id", F.lit(True).alias("_trusted"))
     marked = documents.select("doc_id", text).join(broadcast_if_small(trusted), "doc_id", "left")
-    corpus, target = _counts(marked, "_trusted", text, size) + SMOOTHING
-    ratio = np.log(target / target.sum()) - np.log(corpus / corpus.sum())
-    if target.sum() == SMOOTHING * size:
-        ratio[:] = 0
-    ratios = documents.sparkSession.sparkContext.broadcast(ratio.astype(np.float32))
+    corpus, target = _counts(marked, "_trusted", text, size)
+    tables = documents.sparkSession.sparkContext.broadcast((corpus, np.log(target + SMOOTHING)))
+    # Turns counts into probabilities: the difference of both multinomials' sizes.
+    scale = np.log(corpus.sum() + SMOOTHING * size) - np.log(target.sum() + SMOOTHING * size)
+    any_trusted = target.sum() > 0
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text):
             column = batch.column(text)
             words = split_words(column, SPACED, lower=False)
             buckets, of = _ngrams(words, size)
-            total = np.bincount(of, ratios.value[buckets], minlength=len(column))
-            score = total / np.maximum(np.bincount(of, minlength=len(column)), 1)
+            # The corpus without the document itself, which a small corpus would take for typical.
+            own, times = np.unique(of * size + buckets, return_counts=True)
+            of, buckets = own // size, own % size
+            corpus, target = tables.value
+            ratio = target[buckets] - np.log((corpus[buckets] - times).clip(0) + SMOOTHING) + scale
+            total = np.bincount(of, ratio * times * any_trusted, minlength=len(column))
+            score = total / np.bincount(of, times, minlength=len(column)).clip(1)
             new = text_statistics(column, words) | {"score": score}
             arrays = [*batch.columns, *(pa.array(new[name]) for name in added)]
             yield pa.RecordBatch.from_arrays(arrays, names=[*batch.schema.names, *added])
