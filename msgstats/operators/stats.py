@@ -113,6 +113,8 @@ def class_exclusive_words(
     messages: DataFrame, min_count: int = 1, tokens: Column | None = None
 ) -> DataFrame:
     """Words found in only one class, with that class's count of at least ``min_count``."""
+    if min_count < 1:
+        raise ValueError("min_count must be at least 1: a word without any count is in no class")
     counts = combine_class_counts(messages, tokens)
     pos, neg = F.col("true_pos_num"), F.col("true_neg_num")
     return counts.where(

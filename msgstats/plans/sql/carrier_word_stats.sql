@@ -29,7 +29,7 @@ WITH stripped AS (
                   CASE WHEN v.n >= 2 THEN 'duplicate_id' END) AS reject_reason
   FROM base b LEFT JOIN valid_counts v ON b.base_reason IS NULL AND b.id = v.id
 ), occ AS (
-  SELECT nullif(regexp_extract(file_name, '^(?:[^/]*/)?inbox/([^/]+)/', 1), '') AS carrier, label AS true_label,
+  SELECT nullif(regexp_extract(file_name, '(?:^|/)inbox/([^/]+)/', 1), '') AS carrier, label AS true_label,
          unnest(regexp_extract_all(content, '(?:[^\P{L}\p{Han}]|[\p{M}\p{Nd}])+|[\s\S]')) AS word
   FROM validated WHERE reject_reason IS NULL
 ), counts AS (

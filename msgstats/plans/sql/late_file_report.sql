@@ -3,7 +3,7 @@ WITH files AS (
   SELECT file_name, min(file_time) AS file_time, count(*) AS lines FROM sms_lines GROUP BY file_name
 ), dated AS (
   SELECT file_name,
-         nullif(regexp_extract(file_name, '^(?:[^/]*/)?inbox/([^/]+)/', 1), '') AS carrier,
+         nullif(regexp_extract(file_name, '(?:^|/)inbox/([^/]+)/', 1), '') AS carrier,
          TRY_CAST(regexp_extract(file_name, '/(\d{4})/(\d{2})/(\d{2})/', 1) || '-' ||
                   regexp_extract(file_name, '/(\d{4})/(\d{2})/(\d{2})/', 2) || '-' ||
                   regexp_extract(file_name, '/(\d{4})/(\d{2})/(\d{2})/', 3) AS DATE) AS path_date,

@@ -11,7 +11,8 @@ command line:
 from __future__ import annotations
 
 import tempfile
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -109,23 +110,66 @@ def _read_jdbc_partitioned(
     )
 
 
+#: How databases say that a table is missing: SQL states, and words for drivers that set none.
+_MISSING_STATES = ("42S02", "42P01", "42X05", "42S04")
+_MISSING_WORDS = ("doesn't exist", "does not exist", "not found", "no such table", "ora-00942", "invalid object name")
+
+
 def table_exists(spark: SparkSession, ref: TableRef | str) -> bool:
-    """Whether the table exists; a Parquet folder without data files counts as absent."""
+    """Whether the table exists; a Parquet folder without data files counts as absent.
+
+    Any other failure (no permission, no connection, damaged files) is raised: a table
+    that cannot be read must not pass for one that is not there.
+    """
     ref = TableRef.of(ref)
     if ref.kind == "catalog":
         return spark.catalog.tableExists(ref.location)
-    if ref.kind == "parquet":
-        try:
-            spark.read.parquet(ref.location).schema
-            return True
-        except AnalysisException:
-            return False
     try:
-        read_table(spark, ref).schema
+        read_table(spark, ref, min_partitions=1).schema
         return True
-    except Exception:
-        # A JDBC driver reports a missing table with its own exception types.
-        return False
+    except AnalysisException as error:
+        if ref.kind == "parquet" and error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        if ref.kind == "jdbc" and _says_missing(error):
+            return False
+        raise
+    except Exception as error:
+        if ref.kind == "jdbc" and _says_missing(error):
+            return False
+        raise
+
+
+def _says_missing(error: Exception) -> bool:
+    cause = getattr(error, "java_exception", None)
+    state = cause.getSQLState() if cause is not None and hasattr(cause, "getSQLState") else None
+    text = str(error).lower()
+    return state in _MISSING_STATES or any(words in text for words in _MISSING_WORDS)
+
+
+def partition_columns(spark: SparkSession, ref: TableRef | str) -> list[str]:
+    """The columns an existing table is laid out by, outermost first."""
+    ref = TableRef.of(ref)
+    if ref.kind == "catalog":
+        return [c.name for c in spark.catalog.listColumns(ref.location) if c.isPartition]
+    if ref.kind != "parquet":
+        return []
+    columns: list[str] = []
+    for folder in reversed(next(iter(spark.read.parquet(ref.location).inputFiles()), "").split("/")[:-1]):
+        name, equals, _ = folder.partition("=")
+        if not equals:
+            break
+        columns.insert(0, name)
+    return columns
+
+
+def in_columns_of(df: DataFrame, target: DataFrame) -> DataFrame:
+    """``df`` in exactly the columns of ``target``: others are left out, missing ones are NULL."""
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in target.schema.fields
+        ]
+    )
 
 
 def write_table(
@@ -134,8 +178,14 @@ def write_table(
     mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write ``df`` with an explicit save mode; JDBC tables get no array columns."""
-    ref = TableRef.of(ref)
+    """Write ``df`` with an explicit save mode; JDBC tables get no array columns.
+
+    An existing table keeps its layout. Rows are appended in the table's own columns.
+    Overwriting writes the new version beside the old one and then swaps their names, so
+    a failed write leaves the table as it was. The old version stays under the table's
+    name with ``__before_<id>`` until its owner drops it.
+    """
+    ref, spark = TableRef.of(ref), df.sparkSession
     if ref.kind == "jdbc":
         plain = [f.name for f in df.schema.fields if f.dataType.typeName() != "array"]
         writer = df.select(*plain).write.mode(mode).format("jdbc")
@@ -145,6 +195,21 @@ def write_table(
             writer = writer.option(key, value)
         writer.save()
         return
+    if mode in ("append", "overwrite") and table_exists(spark, ref):
+        partition_by = partition_columns(spark, ref)
+        if mode == "append":
+            df = in_columns_of(df, read_table(spark, ref, min_partitions=1))
+        else:
+            version = uuid.uuid4().hex[:12]
+            beside = replace(ref, location=f"{ref.location.rstrip('/')}__new_{version}")
+            _save(df, beside, "errorifexists", partition_by)
+            _rename(spark, ref, f"{ref.location.rstrip('/')}__before_{version}")
+            _rename(spark, beside, ref.location.rstrip("/"))
+            return
+    _save(df, ref, mode, partition_by)
+
+
+def _save(df: DataFrame, ref: TableRef, mode: str, partition_by: list[str] | None) -> None:
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -157,6 +222,20 @@ def write_table(
         writer.parquet(ref.location)
 
 
+def _rename(spark: SparkSession, ref: TableRef, name: str) -> None:
+    if ref.kind == "catalog":
+        partitioned = partition_columns(spark, ref)
+        spark.sql(f"ALTER TABLE {ref.location} RENAME TO {name}")
+        if partitioned:  # the catalog still has the partitions' former folders
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        return
+    path = spark._jvm.org.apache.hadoop.fs.Path(ref.location)
+    store = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not store.rename(path, spark._jvm.org.apache.hadoop.fs.Path(name)):
+        raise OSError(f"could not rename {ref.location} to {name}")
+    spark.catalog.refreshByPath(ref.location)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
