@@ -6,12 +6,11 @@ characters. Each Han run is walked left to right; at each position the longest
 lexicon word of at most ``max_word_len`` characters that starts there is taken,
 else one character.
 
-As a Spark job: every substring of 2..max_word_len characters of every Han run is
-a candidate row; a semi join with the lexicon keeps the dictionary words; the
-longest per position is folded back into the run with ``aggregate``. Work is done
-once per distinct text, so bulk copies of one message cost one segmentation, and
-the distinct step leaves the texts hash-partitioned so the later aggregates and
-the join with the matches need no further shuffle.
+As a Spark job: built-in expressions cut the text into pieces; a small Arrow-batched
+helper walks the Han runs, in time proportional to their length. Tasks hold the
+lexicon if it has at most MAX_HELD_WORDS words of bounded length. A larger one is
+joined as a table, which gives every text the words it contains. Work is done once
+per distinct text, so bulk copies of one message cost one segmentation.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ from msgstats.operators.sizing import broadcast_if_small
 
 _HAN_START = r"\A\p{IsHan}"
 _ALL_HAN = r"\A\p{IsHan}+\z"
-def _empty_tokens() -> Column:
-    return F.array().cast("array<string>")
+#: Words of at most max_word_len characters that every task may hold.
+MAX_HELD_WORDS = 500_000
 
 
 def lexicon_words(lexicon: DataFrame, max_word_len: int | None = None) -> DataFrame:
@@ -52,67 +51,105 @@ def lexicon_words(lexicon: DataFrame, max_word_len: int | None = None) -> DataFr
     return words.distinct()
 
 
-def _chars(text: Column, start: Column, stop: Column) -> Column:
-    """Single characters of ``text`` at 0-based positions start..stop-1."""
-    return F.when(
-        stop > start,
-        F.transform(F.sequence(start, stop - 1), lambda j: text.substr(j + 1, F.lit(1))),
-    ).otherwise(_empty_tokens())
+def _longest_matches(words: set[str], max_word_len: int) -> Callable[[str], list[str]]:
+    """A walk over one Han run that takes the longest word at each position, else one character."""
 
+    def walk(run: str) -> list[str]:
+        tokens, at, end = [], 0, len(run)
+        while at < end:
+            size = min(max_word_len, end - at)
+            while size > 1 and run[at : at + size] not in words:
+                size -= 1
+            tokens.append(run[at : at + size])
+            at += size
+        return tokens
 
-def _walk(run: Column, matches: Column) -> Column:
-    """Tokens of one Han run given its matches (i, L) sorted by position i.
+    return walk
 
-    Each step appends to the token array, so the cost grows with the square of the
-    run's length; message-sized runs of a few thousand characters stay cheap.
-    """
-    start = F.struct(F.lit(0).alias("pos"), _empty_tokens().alias("toks"))
-
-    def step(acc: Column, m: Column) -> Column:
-        taken = F.struct(
-            (m["i"] + m["L"]).alias("pos"),
-            F.concat(
-                acc["toks"], _chars(run, acc["pos"], m["i"]), F.array(run.substr(m["i"] + 1, m["L"]))
-            ).alias("toks"),
-        )
-        return F.when(m["i"] < acc["pos"], acc).otherwise(taken)
 
-    return F.aggregate(
-        matches, start, step, lambda acc: F.concat(acc["toks"], _chars(run, acc["pos"], F.length(run)))
-    )
+def _segment_with_list(texts: DataFrame, words: list[str], max_word_len: int) -> DataFrame:
+    """Segment texts with a lexicon small enough for every task to hold."""
+    ensure_importable(texts.sparkSession)
+    lexicon = texts.sparkSession.sparkContext.broadcast(set(words))
 
+    @F.pandas_udf(ArrayType(ArrayType(StringType())))
+    def split_runs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        walk = _longest_matches(lexicon.value, max_word_len)
+        for runs in batches:
+            yield runs.map(lambda own: [walk(run) for run in own])
 
-def segment_texts(texts: DataFrame, lexicon: DataFrame, max_word_len: int) -> DataFrame:
-    """Segment distinct texts: ``texts`` has one column ``_text`` holding each text once."""
+    # Only the Han runs go to Python; everything between them is cut by built-in expressions.
     pieces = F.regexp_extract_all("_text", F.lit(HAN_PIECE_PATTERN), 0)
-    if max_word_len < 2:
-        return texts.select("_text", tokenize("_text").alias("tokens"))
-    words = broadcast_if_small(lexicon_words(lexicon, max_word_len))
-    runs = texts.select("_text", F.posexplode_outer(pieces).alias("k", "run")).where(
-        F.col("run").rlike(_HAN_START) & (F.length("run") >= 2)
-    )
-    starts = runs.select("_text", "k", "run", F.explode(F.sequence(F.lit(0), F.length("run") - 2)).alias("i"))
-    lengths = starts.select(
-        "_text", "k", "i", "run",
-        F.explode(
-            F.sequence(F.lit(2), F.least(F.lit(max_word_len), F.length("run") - F.col("i")))
-        ).alias("L"),
+    cut = texts.select("_text", pieces.alias("_pieces")).withColumn(
+        "_runs", split_runs(F.filter("_pieces", lambda p: p.rlike(_HAN_START)))
     )
-    candidates = lengths.select(
-        "_text", "k", "i", "L", F.col("run").substr(F.col("i") + 1, F.col("L")).alias("word")
+    return cut.select("_text", _put_back("_pieces", "_runs").alias("tokens"))
+
+
+def _put_back(pieces: str, runs: str) -> Column:
+    """The pieces in order with each Han run replaced by its tokens."""
+    # A run's number is the count of Han runs up to it; sorting by place merges both lists.
+    places = F.transform(pieces, lambda p, i: F.struct(i.alias("i"), p.rlike(_HAN_START).alias("han"), p.alias("p")))
+    han = F.filter(places, lambda x: x["han"])
+    split = F.zip_with(han, runs, lambda x, tokens: F.struct(x["i"].alias("i"), tokens.alias("t")))
+    other = F.transform(
+        F.filter(places, lambda x: ~x["han"]), lambda x: F.struct(x["i"].alias("i"), F.array(x["p"]).alias("t"))
     )
-    found = candidates.join(words, "word", "left_semi")
-    longest = found.groupBy("_text", "k", "i").agg(F.max("L").alias("L"))
-    per_text = longest.groupBy("_text").agg(F.collect_list(F.struct("k", "i", "L")).alias("_m"))
-    joined = texts.join(per_text, "_text", "left").withColumn(
-        "_m", F.coalesce("_m", F.array().cast("array<struct<k:int,i:int,L:int>>"))
+    return F.flatten(F.transform(F.array_sort(F.concat(split, other)), lambda x: x["t"]))
+
+
+def _segment_with_table(texts: DataFrame, words: DataFrame, max_word_len: int) -> DataFrame:
+    """Segment texts with a lexicon of any size, joined as a table.
+
+    Every distinct substring of a Han run that could be a word is looked up once per
+    text; the text then walks its runs with the words it was found to contain.
+    """
+    ensure_importable(texts.sparkSession)
+    runs = F.regexp_extract_all("_text", F.lit(r"\p{IsHan}{2,}"), 0)
+    parts = F.flatten(
+        F.transform(
+            runs,
+            lambda run: F.flatten(
+                F.transform(
+                    F.sequence(F.lit(1), F.length(run) - 1),
+                    lambda i: F.transform(
+                        F.sequence(F.lit(2), F.greatest(F.least(F.lit(max_word_len), F.length(run) - i + 1), F.lit(2))),
+                        lambda size: run.substr(i, size),
+                    ),
+                )
+            ),
+        )
     )
+    keyed = texts.withColumn("_key", F.sha2("_text", 256))
+    found = keyed.select("_key", F.explode(F.array_distinct(parts)).alias("word")).join(words, "word", "left_semi")
+    own = found.groupBy("_key").agg(F.collect_list("word").alias("_words"))
+
+    @F.pandas_udf(ArrayType(ArrayType(StringType())))
+    def split_runs(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for all_runs, all_words in batches:
+            yield pd.Series(
+                [
+                    [_longest_matches(known, max_word_len)(run) for run in own]
+                    for own, known in zip(all_runs, (set(w) if w is not None else set() for w in all_words), strict=True)
+                ],
+                dtype=object,
+            )
+
+    pieces = F.regexp_extract_all("_text", F.lit(HAN_PIECE_PATTERN), 0)
+    cut = keyed.join(own, "_key", "left").withColumn("_pieces", pieces)
+    cut = cut.withColumn("_runs", split_runs(F.filter("_pieces", lambda p: p.rlike(_HAN_START)), "_words"))
+    return cut.select("_text", _put_back("_pieces", "_runs").alias("tokens"))
 
-    def piece_tokens(run: Column, k: Column) -> Column:
-        mine = F.array_sort(F.filter("_m", lambda m: m["k"] == k))
-        return F.when(run.rlike(_HAN_START) & (F.length(run) >= 2), _walk(run, mine)).otherwise(F.array(run))
 
-    return joined.select("_text", F.flatten(F.transform(pieces, piece_tokens)).alias("tokens"))
+def segment_texts(texts: DataFrame, lexicon: DataFrame, max_word_len: int) -> DataFrame:
+    """Segment distinct texts: ``texts`` has one column ``_text`` holding each text once."""
+    if max_word_len < 2:
+        return texts.select("_text", tokenize("_text").alias("tokens"))
+    words = lexicon_words(lexicon, max_word_len)
+    some = words.limit(MAX_HELD_WORDS + 1).collect()
+    if len(some) <= MAX_HELD_WORDS:
+        return _segment_with_list(texts, [r["word"] for r in some], max_word_len)
+    return _segment_with_table(texts, words, max_word_len)
 
 
 def segment_with_lexicon(

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 import pandas as pd
+import pytest
 import regex
 
+from msgstats.operators import segment
 from msgstats.operators.segment import segment_with_lexicon, split_at_spaces, tokenize_with
 from msgstats.sources.tables import read_table
 
@@ -55,6 +60,21 @@ def test_matches_brute_force_on_test_tables(spark, data_root):
         assert got == want
 
 
+@pytest.mark.parametrize("held", [500_000, 0])
+def test_long_han_texts(spark, monkeypatch, held):
+    """Texts of 16,000 characters take seconds, with the lexicon held by tasks or joined."""
+    monkeypatch.setattr(segment, "MAX_HELD_WORDS", held)
+    random.seed(5)
+    texts = ["".join(random.choices("免费领取大奖明天开会研究生命", k=n)) for n in [16_000] * 8 + [1, 2, 3]]
+    texts += ["x免费 领，取大奖9", "", None]
+    lexicon = spark.createDataFrame([(w,) for w in LEXICON], "word string")
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, content string")
+    start = time.monotonic()
+    got = {r.id: r.tokens for r in segment_with_lexicon(df, lexicon, 3).collect()}
+    assert time.monotonic() - start < 60
+    assert got == {i: None if t is None else brute_force_segment(t, set(LEXICON), 3) for i, t in enumerate(texts)}
+
+
 def test_repeated_texts_share_one_segmentation(spark):
     lexicon = spark.createDataFrame([("免费",)], "word string")
     df = spark.createDataFrame([(i, "免费送") for i in range(50)], "id int, content string")
