@@ -45,22 +45,26 @@ def word_key_conflicts(words: DataFrame, word_col: str = "word") -> DataFrame:
     the number of distinct words sharing it. ``words`` holds each word once.
     """
     distinct_words = words.select(F.col(word_col).alias("word")).where(F.col("word").isNotNull())
-    too_long = distinct_words.where(F.length("word") > MAX_WORD_LENGTH).select(
-        "word",
-        F.lit("too_long").alias("reason"),
-        F.lit(None).cast("string").alias("group_key"),
-        F.lit(None).cast("int").alias("group_size"),
-    )
     # A fold group only holds case and accent variants of one word, so a window over
-    # the fold key stays small and evaluates the fold once per word.
+    # the fold key stays small and evaluates the fold once per word. Both reasons come
+    # from this one pass, so the words are computed once.
     folded = distinct_words.withColumn("group_key", fold_key("word"))
     sized = folded.withColumn(
         "group_size", F.count(F.lit(1)).over(Window.partitionBy("group_key")).cast("int")
     )
-    shared = sized.where(F.col("group_size") >= 2).select(
-        "word", F.lit("case_accent").alias("reason"), "group_key", "group_size"
+
+    def reason(name: str, key: Column, size: Column) -> Column:
+        return F.struct(F.lit(name).alias("reason"), key.alias("group_key"), size.alias("group_size"))
+
+    too_long = reason("too_long", F.lit(None).cast("string"), F.lit(None).cast("int"))
+    shared = reason("case_accent", F.col("group_key"), F.col("group_size"))
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.length("word") > MAX_WORD_LENGTH, too_long),
+            F.when(F.col("group_size") >= 2, shared),
+        )
     )
-    return too_long.unionByName(shared)
+    return sized.select("word", F.inline(reasons))
 
 
 def new_word_conflicts(stored_words: DataFrame, new_words: DataFrame) -> DataFrame:
@@ -81,7 +85,6 @@ def audit_message_store(messages: DataFrame) -> DataFrame:
     of id, tab, label, tab, content) and token_count_mismatch (split_result_num is
     not the number of '///' pieces, '' counting 0).
     """
-    rows = _repeated(messages, "id", "_dup_id")
     expected_length = F.length(
         F.concat_ws("\t", F.col("id").cast("string"), F.col("true_label").cast("string"), F.col("content"))
     )
@@ -89,7 +92,6 @@ def audit_message_store(messages: DataFrame) -> DataFrame:
     expected_pieces = F.when(stored == "", F.lit(0)).otherwise(F.size(decode_tokens(stored)))
     checks = [
         ("null_id", F.col("id").isNull()),
-        ("duplicate_id", F.col("_dup_id")),
         ("null_content", F.col("content").isNull()),
         ("bad_is_train", ~F.coalesce(F.col("is_train").isin(0, 1), F.lit(False))),
         ("bad_label", ~F.coalesce(F.col("true_label").isin(0, 1), F.lit(False))),
@@ -105,7 +107,10 @@ def audit_message_store(messages: DataFrame) -> DataFrame:
             stored.isNotNull() & ~F.col("split_result_num").eqNullSafe(expected_pieces),
         ),
     ]
-    return _failed_checks(rows, checks, ["id"])
+    # Only ids are joined to find repeated ones; whole messages are not moved.
+    repeated = _repeated(messages.select("id"), "id", "_dup_id").where("_dup_id")
+    repeated = repeated.select("id", F.lit("duplicate_id").alias("check_name"))
+    return _failed_checks(messages, checks, ["id"]).unionByName(repeated)
 
 
 def audit_word_table(words: DataFrame, tolerance: float = 1e-6) -> DataFrame:

@@ -14,6 +14,7 @@ from msgstats.functions.text import TOKEN_SEPARATOR, is_blank
 from msgstats.operators.sizing import broadcast_if_small
 from msgstats.operators.stats import tokens_of
 from msgstats.plans.word_table import stopword_set
+from msgstats.sources.tables import checkpoint_dir
 
 # Largest stopword list compiled into the plan as a hash set.
 MAX_INLINE_STOPWORDS = 100_000
@@ -93,7 +94,8 @@ def message_keywords(
 
     Candidates contain a letter or decimal digit and are not stopwords.
     score = tf * ln(N / df) with N the number of messages; ties go to the smaller
-    word in code-point order. Plan: term counts per (message, word), document
+    word in code-point order. Plan: term counts per (message, word), checkpointed because
+    two steps read them and texts should be tokenized once; document
     frequencies per word (partial-then-final aggregate), one join on word, and the
     top words gathered per message (bounded by the message's own length).
     """
@@ -103,7 +105,8 @@ def message_keywords(
         F.col("word").rlike(r"[\p{L}\p{Nd}]")
     )
     occ = occ.join(broadcast_if_small(stops), "word", "left_anti")
-    tf = occ.groupBy("id", "word").agg(F.count(F.lit(1)).alias("tf"))
+    checkpoint_dir(messages.sparkSession)
+    tf = occ.groupBy("id", "word").agg(F.count(F.lit(1)).alias("tf")).checkpoint()
     df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     scored = tf.join(df, "word").select(
         "id", "word", (F.col("tf") * F.log(F.lit(float(total)) / F.col("df"))).alias("score")

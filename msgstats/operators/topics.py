@@ -1,45 +1,69 @@
-"""Topic of each word from an LDA topic model fitted on the training messages.
+"""Topic of each word, from groups of training messages that use similar words.
 
-The model is Spark ML's: ``CountVectorizer`` builds the term vectors on the
-executors and online ``LDA`` fits in mini-batches. Both keep their model (the
-term list and the topic-term matrix, ``vocab_size`` x ``k``) on the Spark
-driver, which bounds the vocabulary the model can describe; words outside it
-(rarer words, and tokens without a letter or digit) keep a NULL topic.
+A mixture of word distributions is fitted to all training messages: each message
+belongs to the topic under whose word frequencies it is most likely, and each
+topic's frequencies are those of its messages, in turn until little changes. Both
+steps are joins and aggregates over (message, word) counts, so neither messages nor
+vocabulary pass through the Spark driver; it sees one row of topic totals.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from msgstats.operators.sizing import broadcast_if_small
 from msgstats.operators.stats import tokens_of, training_messages
+from msgstats.sources.tables import checkpoint_dir
+
+#: Added to every word's count in every topic.
+SMOOTHING = 0.1
 
 
 def word_topics(
     messages: DataFrame,
     k: int = 10,
     max_iter: int = 20,
-    vocab_size: int = 1 << 18,
     seed: int = 7,
     tokens: Column | None = None,
 ) -> DataFrame:
-    """(word, topic) for the words of the topic model, topic named 'topic_<n>'.
+    """(word, topic) for every training word with a letter or digit, topic named 'topic_<n>'.
 
-    A word's topic is the topic whose term distribution gives it the largest weight.
+    A word's topic is the one in which it is most frequent. Iteration ends after
+    ``max_iter`` rounds or when the messages' likelihood grows by less than 0.01%.
     """
+    checkpoint_dir(messages.sparkSession)
     words = F.filter(tokens_of(messages, tokens), lambda t: t.rlike(r"[\p{L}\p{Nd}]"))
-    docs = training_messages(messages).select(words.alias("words")).where(F.size("words") > 0)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size).fit(docs)
-    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online").fit(vectorizer.transform(docs))
-    described = model.describeTopics(maxTermsPerTopic=len(vectorizer.vocabulary))
-    weights = described.select(
-        "topic", F.explode(F.arrays_zip("termIndices", "termWeights")).alias("t")
-    ).select("topic", F.col("t.termIndices").alias("term"), F.col("t.termWeights").alias("weight"))
-    best = weights.groupBy("term").agg(F.max_by("topic", "weight").alias("topic"))
-    spark = messages.sparkSession
-    terms = spark.createDataFrame(list(enumerate(vectorizer.vocabulary)), "term int, word string")
-    return best.join(terms, "term").select(
-        "word", F.concat(F.lit("topic_"), F.col("topic").cast("string")).alias("topic")
+    rows = training_messages(messages).select(F.monotonically_increasing_id().alias("row"), words.alias("words"))
+    counts = rows.select("row", F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
+    counts = counts.groupBy("row", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    # Messages with the same least hashed word start together: similar ones often do.
+    start = F.pmod(F.min(F.xxhash64(F.lit(seed), F.col("word"))), F.lit(k)).cast("int")
+    topics = counts.groupBy("row").agg(start.alias("topic"))
+    before = None
+    for _ in range(max_iter):
+        frequencies = _log_frequencies(counts, topics, k)
+        fit = [F.sum(F.col("n") * F.col(f"t{t}")).alias(f"t{t}") for t in range(k)]
+        fits = counts.join(broadcast_if_small(frequencies), "word").groupBy("row").agg(*fit)
+        topics = fits.select("row", _best_topic(k).alias("best")).select("row", "best.topic", "best.fit").checkpoint()
+        likelihood = topics.agg(F.sum("fit")).first()[0]
+        if likelihood is None or (before is not None and likelihood - before < 1e-4 * abs(before)):
+            break
+        before = likelihood
+    final = _log_frequencies(counts, topics, k)
+    return final.select("word", F.concat(F.lit("topic_"), _best_topic(k)["topic"].cast("string")).alias("topic"))
+
+
+def _best_topic(k: int) -> Column:
+    return F.array_max(F.array(*[F.struct(F.col(f"t{t}").alias("fit"), F.lit(t).alias("topic")) for t in range(k)]))
+
+
+def _log_frequencies(counts: DataFrame, topics: DataFrame, k: int) -> DataFrame:
+    """Per word, the logarithm of its smoothed frequency in every topic: word, t0 .. t<k-1>."""
+    own = [F.sum(F.when(F.col("topic") == t, F.col("n")).otherwise(0)).alias(f"t{t}") for t in range(k)]
+    per_word = counts.join(topics.select("row", "topic"), "row").groupBy("word").agg(*own).checkpoint()
+    totals = per_word.agg(F.count(F.lit(1)).alias("words"), *[F.sum(f"t{t}").alias(f"t{t}") for t in range(k)]).first()
+    size = SMOOTHING * totals["words"]
+    return per_word.select(
+        "word", *[F.log((F.col(f"t{t}") + SMOOTHING) / F.lit(float((totals[f"t{t}"] or 0) + size or 1))).alias(f"t{t}") for t in range(k)]
     )

@@ -10,7 +10,7 @@ from msgstats.operators.ids import assign_word_ids
 from msgstats.operators.quality import new_word_conflicts
 from msgstats.operators.sizing import broadcast_if_small
 from msgstats.operators.stats import ham_share, word_stats
-from msgstats.sources.tables import TableRef
+from msgstats.sources.tables import TableRef, checkpoint_dir
 
 # The word table: name and SQL type of its 11 columns, in stored order.
 WORD_COLUMNS = (
@@ -89,6 +89,9 @@ def merge_word_table(
         (F.coalesce("_old_pos", F.lit(0)) + F.coalesce("_new_pos", F.lit(0))).alias("true_pos_num"),
         (F.coalesce("_old_neg", F.lit(0)) + F.coalesce("_new_neg", F.lit(0))).alias("true_neg_num"),
     )
+    # Kept and new words both come from the merge: checkpointed, it tokenizes once.
+    checkpoint_dir(messages.sparkSession)
+    merged = merged.checkpoint()
     max_id = stored_words.agg(F.max("id")).first()[0] or 0
     kept = merged.where(F.col("id").isNotNull())
     added = assign_word_ids(merged.where(F.col("id").isNull()).drop("id"), first_id=max_id + 1)

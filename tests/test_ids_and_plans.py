@@ -102,3 +102,18 @@ def test_validation_does_not_parse_lines_in_the_scan(spark, data_root):
         if "sms_lines" in line and "FileScan" in line:
             assert "DataFilters: []" in line
         assert not ("Filter" in line and "split(trim(" in line)
+
+
+def test_texts_are_tokenized_once(spark, data_root, monkeypatch):
+    """Across a query's plan and the tables it checkpoints on the way, one step cuts texts into tokens."""
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from msgstats.plans import jobs
+
+    plans, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *args: (plans.append(_plan(df)), checkpoint(df, *args))[1])
+    for query in (jobs.message_keywords, jobs.merge_word_table, jobs.word_key_conflicts, jobs.word_topics):
+        plans.clear()
+        plans.append(_plan(query(spark, str(data_root / "sf0.001"))))
+        cuts = sum(plan.count("regexp_extract_all") for plan in plans)
+        assert cuts == (2 if query is jobs.word_topics else 1), query.__name__
