@@ -99,15 +99,16 @@ def _write_index(spark: SparkSession, path: str) -> None:
     tokens = shards.select("task", "part", F.element_at("offsets", -1).alias("_tokens"), F.size("doc_ids").alias("_n"))
     before = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)  # a row per shard
     base = tokens.withColumn("_base", F.coalesce(F.sum("_tokens").over(before), F.lit(0)))
-    documents = shards.select("task", "part", F.posexplode("doc_ids").alias("i", "doc_id"), "copies", "offsets").join(base, ["task", "part"])
-    documents = documents.select(
-        "doc_id",
-        F.col("copies")[F.col("i")].alias("copy"),
+    starts = {"offset": F.slice("offsets", 1, F.size("doc_ids")), "until": F.slice("offsets", 2, F.size("doc_ids"))}
+    rows = shards.withColumns(starts).select("task", "part", F.inline(F.arrays_zip("doc_ids", "copies", "offset", "until")))
+    documents = rows.join(base, ["task", "part"]).select(
+        F.col("doc_ids").alias("doc_id"),
+        F.col("copies").alias("copy"),
         "task",
         "part",
-        F.col("offsets")[F.col("i")].alias("offset"),
-        (F.col("offsets")[F.col("i") + 1] - F.col("offsets")[F.col("i")]).alias("n_tokens"),
-        (F.col("_base") + F.col("offsets")[F.col("i")]).alias("start"),
+        "offset",
+        (F.col("until") - F.col("offset")).alias("n_tokens"),
+        (F.col("_base") + F.col("offset")).alias("start"),
     )
     total = tokens.agg(F.sum("_n")).first()[0] or 0
     buckets = total // BUCKET_KEYS + 1
