@@ -127,6 +127,14 @@ def cmd_fill(args) -> None:
         if not args.words:
             raise SystemExit("--words is needed")
         fill.fill_predicted_counts(spark, args.messages, args.words, model)
+    elif args.what == "topics":
+        if not args.words:
+            raise SystemExit("--words is needed")
+        fill.fill_topics(spark, args.messages, args.words)
+    elif args.what == "word-flags":
+        if not args.words or not args.stopwords:
+            raise SystemExit("--words and --stopwords are needed")
+        fill.fill_word_flags(spark, args.words, read_table(spark, args.stopwords))
 
 
 def cmd_train(args) -> None:
@@ -271,7 +279,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("fill", help="fill computed columns of the stored message or word table")
     p.add_argument(
-        "what", choices=["stopwords", "clean", "keywords", "vectors", "predictions", "predicted-counts"]
+        "what",
+        choices=[
+            "stopwords", "clean", "keywords", "vectors", "predictions", "predicted-counts", "topics", "word-flags",
+        ],
     )
     p.add_argument("--messages", required=True)
     p.add_argument("--stopwords")

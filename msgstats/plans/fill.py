@@ -4,8 +4,7 @@ The stored tables declare columns that later jobs fill: stopword counts, cleaned
 token strings, keywords, word vectors and predictions in the message table;
 predicted counts, stopword flags and topics in the word table. Each fill reads
 the table, replaces the named columns on rows with an update (others keep their
-values), writes the result to a reliable checkpoint (a table cannot be
-overwritten while the same query reads it) and overwrites the table.
+values), writes the result to a reliable checkpoint and replaces the table.
 """
 
 from __future__ import annotations
@@ -15,7 +14,10 @@ from pyspark.sql import functions as F
 
 from msgstats.operators import naive_bayes, stopwords, vectors
 from msgstats.operators.ids import assign_word_ids
+from msgstats.operators.sizing import broadcast_if_small
 from msgstats.operators.stats import word_stats
+from msgstats.operators.topics import word_topics
+from msgstats.plans.word_table import stopword_set
 from msgstats.sources.tables import TableRef, checkpoint_dir, read_table, write_table
 
 
@@ -104,3 +106,22 @@ def fill_predicted_counts(
         table, stored_words.select("word"), naive_bayes.predict_spam(table, model)
     )
     return fill_table(spark, words, updates, "word", ["predicted_pos_num", "predicted_neg_num"])
+
+
+def fill_word_flags(spark: SparkSession, words: TableRef | str, stop: DataFrame) -> DataFrame:
+    """Write each word's stopword flag and length, and its occurrences in both classes, into the word table."""
+    table = read_table(spark, words)
+    flags = stopword_set(stop).withColumn("_stop", F.lit(1))
+    updates = table.select("word", "true_pos_num", "true_neg_num").join(broadcast_if_small(flags), "word", "left")
+    updates = updates.select(
+        "word",
+        F.coalesce("_stop", F.lit(0)).alias("is_stopword"),
+        F.length("word").alias("word_length"),
+        (F.col("true_pos_num") + F.col("true_neg_num")).alias("all_num"),
+    )
+    return fill_table(spark, words, updates, "word", ["is_stopword", "word_length", "all_num"])
+
+
+def fill_topics(spark: SparkSession, messages: TableRef | str, words: TableRef | str, k: int = 10) -> DataFrame:
+    """Write each training word's topic into the word table."""
+    return fill_table(spark, words, word_topics(read_table(spark, messages), k=k), "word", ["topic"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from msgstats.operators.naive_bayes import predict_spam, train_naive_bayes
 from msgstats.operators.stopwords import message_keywords
 from msgstats.plans import fill
+from msgstats.plans.word_table import build_word_table
 from msgstats.sources.tables import read_table, write_table
 
 
@@ -39,3 +40,15 @@ def test_model_store_and_predictions(spark, scratch, data_root):
     got = {r.id: (r.predicted_label, r.is_spam_prob) for r in stored.where("is_train = 0").collect()}
     assert got == want
     assert stored.where("is_train = 1 AND predicted_label IS NOT NULL").count() == 0
+
+
+def test_word_table_gets_topics_and_flags(spark, scratch, data_root):
+    tables, target = data_root / "sf0.001", str(scratch / "words")
+    messages, stop = str(tables / "message_store.parquet"), read_table(spark, str(tables / "stopwords.parquet"))
+    write_table(build_word_table(read_table(spark, messages)), target)
+    fill.fill_topics(spark, messages, target, k=3)
+    fill.fill_word_flags(spark, target, stop)
+    words = read_table(spark, target).collect()
+    assert {r.topic for r in words if any(c.isalnum() for c in r.word)} == {"topic_0", "topic_1", "topic_2"}
+    assert {r.is_stopword for r in words} == {0, 1}
+    assert all(r.word_length == len(r.word) and r.all_num == r.true_pos_num + r.true_neg_num for r in words)
