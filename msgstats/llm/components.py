@@ -16,7 +16,8 @@ def components(links: DataFrame) -> DataFrame:
     an aggregate, so a node with very many links is never gathered anywhere. Every round
     is stored, which cuts lineage.
     """
-    links = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stored(links.distinct(), "links")
     before = None
     while True:
         links = _hand_on(links.union(links.select("b", "a")), larger=True)

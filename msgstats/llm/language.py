@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -110,7 +110,10 @@ class Languages:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         feature, bounds = _trigrams(texts)
         n, size = len(texts), np.maximum(np.diff(bounds), 1)
-        margin = {p: sums(w[feature], bounds) / size * SCALE + w[FEATURES] for p, w in zip(self.pairs, self.weights, strict=True)}
+        margin = {
+            pair: sums(w[feature], bounds) / size * SCALE + w[FEATURES]
+            for pair, w in zip(self.pairs, self.weights, strict=True)
+        }
         families = sorted(self.members)
         family, score = self._choose(families, margin, n)
         out = np.empty(n, object)
@@ -122,6 +125,11 @@ class Languages:
         return out.tolist(), score
 
 
+def has_letters(text: str) -> Column:
+    """Whether the text has a letter of any script; NULL for a NULL text."""
+    return F.col(text).rlike(r"\p{L}")
+
+
 def train_languages(
     documents: DataFrame, sample: int = SAMPLE, families: dict[str, tuple[str, ...]] = FAMILIES, text: str = "text"
 ) -> Languages | None:
@@ -132,7 +140,8 @@ def train_languages(
     of its own.
     """
     ensure_importable(documents.sparkSession)
-    usable = documents.where(f"lang is not null and `{text}` rlike '\\\\p{{L}}'").select("doc_id", F.col(text).alias("text"), "lang")
+    usable = documents.where(F.col("lang").isNotNull() & has_letters(text))
+    usable = usable.select("doc_id", F.col(text).alias("text"), "lang")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}  # one row per language
     if not sizes:
         return None
@@ -160,7 +169,8 @@ def train_languages(
             name = family if level == "family" else lang
             if name in (a, b):
                 sides[lang].append((k, 1.0 if name == a else -1.0))
-    plan = documents.sparkSession.createDataFrame([(lang, k, s) for lang, x in sides.items() for k, s in x], "lang string, duel int, side double")
+    rows = [(lang, k, side) for lang, own in sides.items() for k, side in own]
+    plan = documents.sparkSession.createDataFrame(rows, "lang string, duel int, side double")
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["side", "text"])
@@ -181,7 +191,7 @@ def identify_language(documents: DataFrame, languages: Languages | None, text: s
     ensure_importable(documents.sparkSession)
     documents = without(documents, "lang_pred", "score", "_letters")
     kept = documents.columns
-    lettered = documents.withColumn("_letters", F.coalesce(F.expr(f"`{text}` rlike '\\\\p{{L}}'"), F.lit(False)))
+    lettered = documents.withColumn("_letters", F.coalesce(has_letters(text), F.lit(False)))
     model = documents.sparkSession.sparkContext.broadcast(languages)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +202,9 @@ def identify_language(documents: DataFrame, languages: Languages | None, text: s
                 found, sure = model.value.predict(batch.column(text))
                 names = [name if ok else "und" for name, ok in zip(found, letters, strict=True)]
                 scores = np.where(letters, sure, 0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], names=[*batch.schema.names, "lang_pred", "score"])
+            new = [pa.array(names, pa.string()), pa.array(scores)]
+            names = [*batch.schema.names, "lang_pred", "score"]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=names)
 
     return lettered.mapInArrow(predict, extended(lettered, {"lang_pred": "string", "score": "double"})).select(
         *[F.col(f"`{c}`") for c in kept], "lang_pred", "score"

@@ -130,8 +130,10 @@ def pack(pieces: DataFrame, capacity: int, identity: list[str]) -> DataFrame:
     spark = pieces.sparkSession
     runs = spark.createDataFrame(places, "length long, first long, until long, first_sequence long, offset long")
     # One row per length with its runs in rank order; a piece looks up the run that holds its rank.
-    runs = runs.groupBy("length").agg(F.array_sort(F.collect_list(F.struct("first", "until", "first_sequence", "offset"))).alias("_runs"))
-    order = ranked(pieces.withColumn("_position", hash_position(2, *identity)), ["length"], "_position", identity, sum(counts.values()))
+    run = F.struct("first", "until", "first_sequence", "offset")
+    runs = runs.groupBy("length").agg(F.array_sort(F.collect_list(run)).alias("_runs"))
+    order = pieces.withColumn("_position", hash_position(2, *identity))
+    order = ranked(order, ["length"], "_position", identity, sum(counts.values()))
     run = F.element_at(F.filter("_runs", lambda r: (F.col("rank") >= r["first"]) & (F.col("rank") < r["until"])), 1)
     return (
         order.join(F.broadcast(runs), "length")  # bounded by the lengths

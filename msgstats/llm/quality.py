@@ -102,7 +102,7 @@ def _counts(documents: DataFrame, trusted: str, text: str, size: int) -> np.ndar
             total[0] += np.bincount(buckets, minlength=size)
             total[1] += np.bincount(buckets[good[of]], minlength=size)
         seen = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0, seen]), pa.array(total[1, seen])], ["bucket", "corpus", "trusted"])
+        yield pa.record_batch({"bucket": seen, "corpus": total[0, seen], "trusted": total[1, seen]})
 
     parts = documents.select(text, trusted).mapInArrow(count, "bucket long, corpus long, trusted long")
     summed = parts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))

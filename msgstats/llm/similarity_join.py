@@ -163,10 +163,8 @@ def _candidate_links(documents: DataFrame, text: str, size: int, scopes: Scopes,
             present, first = np.unique(bucket[order], return_index=True)
             parts = [p.tobytes() for p in np.split(pairs, first[1:])]
             # Links found here only pass through, in groups of their own.
-            return pa.RecordBatch.from_arrays(
-                [pa.array([*present.tolist(), buckets + turn % buckets], pa.int64()), pa.array([*parts, links.tobytes()], pa.binary())],
-                names=["bucket", "body"],
-            )
+            groups = [*present.tolist(), buckets + turn % buckets]
+            return pa.record_batch({"bucket": groups, "body": pa.array([*parts, links.tobytes()], pa.binary())})
 
         for batch in chunks(batches, text):
             values, bounds = shingle_sets(batch.column(text), size)
@@ -189,7 +187,8 @@ def _candidate_links(documents: DataFrame, text: str, size: int, scopes: Scopes,
         links = pairs if group["bucket"][0].as_py() >= buckets else _first_of_each(pairs[:, 0], pairs[:, 1])[2]
         return pa.table({"a": links[:, 0].astype(np.int64), "b": links[:, 1].astype(np.int64)})
 
-    return documents.select(text).mapInArrow(emit, "bucket long, body binary").groupBy("bucket").applyInArrow(merge, "a long, b long")
+    parts = documents.select(text).mapInArrow(emit, "bucket long, body binary")
+    return parts.groupBy("bucket").applyInArrow(merge, "a long, b long")
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
@@ -281,8 +280,8 @@ def similar_documents(documents: DataFrame, similarity: int = 85, size: int = 4,
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text):
             values, bounds = shingle_sets(batch.column(text), size)
-            new = [pa.array(np.diff(bounds).astype(np.int64)), pa.array(set_ids(values, bounds).astype(np.int64))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("_key"), *new], names=["doc_id", "_key", "n_shingles", "_set"])
+            new = {"n_shingles": np.diff(bounds).astype(np.int64), "_set": set_ids(values, bounds).astype(np.int64)}
+            yield pa.record_batch({c: batch.column(c) for c in ("doc_id", "_key")} | new)
 
     facts = extended(keyed.drop(text), {"n_shingles": "long", "_set": "long"})
     facts = stored(keyed.select("doc_id", "_key", text).mapInArrow(measure, facts), "sets")

@@ -183,7 +183,8 @@ def locate(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
     hashed = _hashed(keys.select(F.col("doc_id").cast("long"), F.col("copy").cast("int")).distinct(), size[0] if size else 1)
     names = ["doc_id", "copy", *_PLACE]
     kinds = {"int": pa.int32(), "long": pa.int64()}
-    empty = pa.schema([("doc_id", pa.int64()), ("copy", pa.int32()), *((c, kinds[k]) for c, k in _PLACE.items())]).empty_table()
+    fields = {"doc_id": "long", "copy": "int", **_PLACE}
+    empty = pa.schema([(c, kinds[k]) for c, k in fields.items()]).empty_table()
 
     def find(wanted: pa.Table, bucket: pa.Table) -> pa.Table:
         if not bucket.num_rows:
@@ -215,12 +216,13 @@ def read_documents(spark: SparkSession, path: str, places: DataFrame, with_ids:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                task, part, width, body, offsets = (batch.column(c)[row].as_py() for c in ("task", "part", "width", "ids", "offsets"))
+                task, part, width, body, offsets = (column[row].as_py() for column in batch.columns)
                 ids = np.frombuffer(body, f"<u{width}").astype("<u4")
                 parts = [ids[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 values = [[task] * len(parts), [part] * len(parts), offsets[:-1], [zlib.crc32(p) for p in parts], parts]
                 kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds, strict=True)][: len(names)], names=names)
+                arrays = [pa.array(v, k) for v, k in zip(values, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays[: len(names)], names=names)
 
     shards = spark.read.parquet(f"{path}/shards").select("task", "part", "width", "ids", "offsets")
     schema = "task int, part int, offset long, ids_crc32 long" + ", ids binary" * with_ids
@@ -235,6 +237,7 @@ def fetch(spark: SparkSession, path: str, doc_ids: list[int]) -> dict[int, np.nd
     for p in places:
         shard = spark.read.parquet(f"{path}/shards").where((F.col("task") == p["task"]) & (F.col("part") == p["part"]))
         first = p["offset"] * F.col("width") + 1
-        body, width = shard.select(F.substring("ids", first.cast("int"), (p["n_tokens"] * F.col("width")).cast("int")), "width").first()
+        size = p["n_tokens"] * F.col("width")
+        body, width = shard.select(F.substring("ids", first.cast("int"), size.cast("int")), "width").first()
         out[p["doc_id"]] = np.frombuffer(body, f"<u{width}")
     return out

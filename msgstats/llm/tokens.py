@@ -2,8 +2,9 @@
 
 The tokenizer must lower-case, drop white space, keep runs of letters together and
 spell them in a byte alphabet, as ``word_bpe_49k.json`` does. No piece then crosses
-white space, and a text's ids are its words' ids one after another. Each distinct word then goes through the tokenizer once per
-worker process instead of once per occurrence.
+white space, and a text's ids are its words' ids one after another. Each distinct
+word then goes through the tokenizer once per worker process instead of once per
+occurrence.
 """
 
 from __future__ import annotations
