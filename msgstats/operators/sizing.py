@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Largest row count broadcast without further thought: a few million narrow rows
 # stay well below the driver and executor memory a broadcast copy needs.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Most text in such a table.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def broadcast_if_bounded(
@@ -27,11 +29,16 @@ def broadcast_if_bounded(
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else return it as is.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it is small, else return it as is.
 
-    The count stops reading after ``max_rows + 1`` rows, so a large side costs one
-    bounded pass and is then joined by shuffle.
+    Small is at most ``max_rows`` rows whose strings take at most ``max_bytes``: words have
+    no length limit. The check stops reading after ``max_rows + 1`` rows, so a large side
+    costs one bounded pass and is then joined by shuffle.
     """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    strings = [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+    lengths = [F.coalesce(F.sum(F.octet_length(F.col(f"`{name}`"))), F.lit(0)) for name in strings]
+    rows, *sizes = df.limit(max_rows + 1).agg(F.count(F.lit(1)), *lengths).first()
+    return F.broadcast(df) if rows <= max_rows and sum(sizes) <= max_bytes else df

@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+#: Input splits whose line counts are broadcast when raw files are read.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+
 @dataclass(frozen=True)
 class TableRef:
     kind: str
@@ -260,9 +264,8 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
 
     No quote, header or escape handling: the value is the line as delivered, without
     its terminator. Files may be split across tasks; a line's number is its position
-    within the split plus the lines of the file's earlier splits. The per-split
-    table has one row per input split, which the driver already lists for
-    scheduling, so broadcasting it is bounded by the scan plan itself.
+    within the split plus the lines of the file's earlier splits. The per-split table is
+    broadcast unless there are more than MAX_BROADCAST_SPLITS of them.
     """
     raw = (
         spark.read.option("lineSep", line_sep)
@@ -287,7 +290,10 @@ def read_lines(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFram
         "first_key",
         F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("offset"),
     )
-    return raw.join(F.broadcast(splits), ["file_name", "block_start"]).select(
+    # A file gives one split, and one more for each further partition it is cut into.
+    bound = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
+    splits = F.broadcast(splits) if bound <= MAX_BROADCAST_SPLITS else splits
+    return raw.join(splits, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("row_key") - F.col("first_key") + F.col("offset") + 1).alias("line_no"),
         "file_time",
