@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from msgstats.functions.shipping import ensure_importable
-from msgstats.llm.shared import stored, without
+from msgstats.llm.shared import prepare_workers, stored, without
 from msgstats.llm.words import ALPHANUMERIC, Words, chunks, split_words
 
 #: Item words in one automaton, which is broadcast: about 300 bytes a word.
@@ -201,7 +200,7 @@ def _match_all(documents: DataFrame, items: DataFrame, window: int, step) -> Dat
     A block's automaton is broadcast. With more than one block the table is written
     between them, so memory does not depend on the number of items.
     """
-    ensure_importable(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     for k, block in enumerate(_blocks(items)):
         if k:
             documents = stored(documents, "decontamination")

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from msgstats.functions.shipping import ensure_importable
-from msgstats.llm.shared import extended, hash_position, without
+from msgstats.llm.shared import extended, hash_position, prepare_workers, without
 from msgstats.llm.words import chunks, sums, text_buffer
 
 #: Language families by ISO 639-1 code. A language not listed is a family of its own.
@@ -139,7 +138,7 @@ def train_languages(
     doc_id, which bounds what a training task holds. Each machine is trained in a task
     of its own.
     """
-    ensure_importable(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     usable = documents.where(F.col("lang").isNotNull() & has_letters(text))
     usable = usable.select("doc_id", F.col(text).alias("text"), "lang")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}  # one row per language
@@ -188,7 +187,7 @@ def identify_language(documents: DataFrame, languages: Languages | None, text: s
     every text if nothing was learned. Columns of the input with these names are
     replaced.
     """
-    ensure_importable(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     documents = without(documents, "lang_pred", "score", "_letters")
     kept = documents.columns
     lettered = documents.withColumn("_letters", F.coalesce(has_letters(text), F.lit(False)))

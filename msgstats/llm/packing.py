@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgstats.functions.shipping import ensure_importable
-from msgstats.llm.shared import hash_position, ranked, without
+from msgstats.llm.shared import hash_position, prepare_workers, ranked, without
 from msgstats.llm.tokens import encoder
 from msgstats.llm.words import chunks
 
@@ -87,7 +86,7 @@ def token_pieces(
     bytes). ``end_id`` follows every document, so a NULL or empty text is one token. Only
     documents longer than ``capacity`` are cut; their last piece may be shorter.
     """
-    ensure_importable(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     tokenizer = documents.sparkSession.sparkContext.broadcast(tokenizer_json)
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 

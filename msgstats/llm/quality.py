@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgstats.functions.shipping import ensure_importable
-from msgstats.llm.shared import extended, without
+from msgstats.llm.shared import extended, prepare_workers, without
 from msgstats.llm.words import SPACED, Words, runs_of, chunks, hash_spans, mix, split_words, sums, windows
 from msgstats.operators.sizing import broadcast_if_small
 
@@ -132,7 +131,7 @@ def score_quality(
 
     The trusted ids are broadcast only if they are few, else joined by shuffle.
     """
-    ensure_importable(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     added = {
         "n_words": "long",
         "word_chars": "long",

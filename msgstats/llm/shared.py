@@ -9,12 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
+from msgstats.functions.shipping import ensure_importable
 from msgstats.sources.tables import checkpoint_dir
 
 #: Rows one task ranks at a time.
 BUCKET_ROWS = 50_000
 
 
+#: Texts handed to a Python worker at a time. Spark's default of 10,000 suits short rows.
+BATCH_TEXTS = 2000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on the executors and keep batches of long texts small."""
+    ensure_importable(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_TEXTS)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A new path below ``spark.checkpoint.dir``, which every executor reaches."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgstats.functions.shipping import ensure_importable
 from msgstats.llm.components import components
-from msgstats.llm.shared import extended, stored, without
+from msgstats.llm.shared import extended, prepare_workers, stored, without
 from msgstats.llm.words import SPACED, chunks, mix, split_words, windows
 from msgstats.operators.sizing import broadcast_if_small
 
@@ -274,7 +273,7 @@ def similar_documents(documents: DataFrame, similarity: int = 85, size: int = 4,
     BLOCK_SETS distinct sets, and each pair of blocks is compared in a task of its own.
     Equal sets are one set throughout. Other columns are ignored.
     """
-    ensure_importable(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     keyed = documents.select("doc_id", text, row_key("doc_id", text).alias("_key"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

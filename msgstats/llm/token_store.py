@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from msgstats.functions.shipping import ensure_importable
+from msgstats.llm.shared import prepare_workers
 from msgstats.llm.tokens import encoder
 from msgstats.llm.words import chunks, mix
 
@@ -47,7 +47,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_json: str, end_
     its memory, grows with them.
     """
     spark = documents.sparkSession
-    ensure_importable(spark)
+    prepare_workers(spark)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tokenizer = spark.sparkContext.broadcast(tokenizer_json)
     names = ["task", "part", "width", "ids", "doc_ids", "copies", "offsets"]
@@ -177,7 +177,7 @@ def locate(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
     Repeated keys are looked up once; keys that are not in the store give no row, except
     one in four billion whose fingerprint agrees by chance.
     """
-    ensure_importable(spark)
+    prepare_workers(spark)
     index = spark.read.parquet(f"{path}/index")
     size = index.select("buckets").first()
     hashed = _hashed(keys.select(F.col("doc_id").cast("long"), F.col("copy").cast("int")).distinct(), size[0] if size else 1)
@@ -210,7 +210,7 @@ def read_documents(spark: SparkSession, path: str, places: DataFrame, with_ids:
     (those bytes). Shards are cut into documents where they are read; only what is asked
     for is shuffled.
     """
-    ensure_importable(spark)
+    prepare_workers(spark)
     names = ["task", "part", "offset", "ids_crc32", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -158,3 +158,5 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, size: int = CHUNK_BYT
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(a, b - a)
+    # A worker waits for its next task with what it holds; give freed batches back first.
+    pa.default_memory_pool().release_unused()
