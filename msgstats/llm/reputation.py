@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgstats.llm.shared import without
+from msgstats.llm.shared import stored, without
 
 #: Second-level labels under which domains are registered, as in ``example.co.uk``.
 SHARED_SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")
@@ -94,7 +94,7 @@ def host_reputation(judged: DataFrame) -> DataFrame:
     counts = [F.sum(F.col("good").cast("long")).alias("good"), F.count(F.lit(1)).alias("pages")]
     hosts = judged.where("host is not null and good is not null").groupBy("host").agg(*counts)
     domain, suffix = registered_domain(F.col("host"))
-    hosts = hosts.withColumns({"domain": domain, "suffix": suffix})
+    hosts = stored(hosts.withColumns({"domain": domain, "suffix": suffix}), "hosts")  # every level reads it
     add = [F.sum("good").alias("good"), F.sum("pages").alias("pages")]
     overall = hosts.agg(((F.sum("good") + 1) / (F.sum("pages") + 2)).alias("all_mean"))
     suffixes = _shrunk(
