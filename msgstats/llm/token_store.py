@@ -29,7 +29,7 @@ from msgstats.llm.shared import prepare_workers
 from msgstats.llm.tokens import encoder
 from msgstats.llm.words import chunks, mix
 
-SHARD_TOKENS = 4 << 20
+SHARD_TOKENS = 2 << 20
 #: Keys per bucket, on average; each bucket is built in one task.
 BUCKET_KEYS = 20_000
 #: Keys that share a displacement, on average.
@@ -63,7 +63,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_json: str, end_
             kinds = [pa.int32()] * 3 + [pa.binary()] + [pa.list_(t) for t in (pa.int64(), pa.int32(), pa.int64())]
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(row, kinds, strict=True)], names=names)
 
-        for batch in chunks(batches, text, 8 << 20):
+        for batch in chunks(batches, text, 4 << 20):
             found, bounds = words.encode(batch.column(text))
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 copy = copy + 1 if doc_id == last else 0
