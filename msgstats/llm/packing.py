@@ -14,10 +14,10 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgstats.llm.shared import hash_position, prepare_workers, ranked, without
+from msgstats.llm.shared import hash_position, prepare_workers, ranked, stored, without
 from msgstats.llm.tokens import encoder
 from msgstats.llm.words import chunks
 
@@ -83,7 +83,7 @@ def token_pieces(
 
     Columns doc_id, piece (from 0), start (tokens of the document before it), length,
     ids_crc32 (of the ids as little-endian 32-bit integers) and, if asked for, ids (those
-    bytes). ``end_id`` follows every document, so a NULL or empty text is one token. Only
+    integers, in 16 bits each if all of the piece fit). ``end_id`` follows every document, so a NULL or empty text is one token. Only
     documents longer than ``capacity`` are cut; their last piece may be shorter.
     """
     prepare_workers(documents.sparkSession)
@@ -97,8 +97,9 @@ def token_pieces(
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
                 own = np.append(ids[offsets[i] : offsets[i + 1]], np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(own), capacity)):
-                    body = own[start : start + capacity].tobytes()
-                    row = (doc_id, piece, start, len(body) // 4, zlib.crc32(body), body)
+                    some = own[start : start + capacity]
+                    body = (some.astype("<u2") if with_ids and some.max() < 1 << 16 else some).tobytes()
+                    row = (doc_id, piece, start, len(some), zlib.crc32(some.tobytes()), body)
                     for values, value in zip(out, row, strict=False):
                         values.append(value)
             kinds = [batch.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
@@ -144,7 +145,53 @@ def pack(pieces: DataFrame, capacity: int, identity: list[str]) -> DataFrame:
 
 
 def training_sequences(placed: DataFrame) -> DataFrame:
-    """The packed ids themselves: sequence_id, length and ids, from placed pieces with ids."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(parts, F.lit(b""), lambda done, part: F.concat(done, part["ids"]))
-    return placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), joined.alias("ids"))
+    """The packed ids themselves, from placed pieces with ids: one row per sequence.
+
+    Columns sequence_id, length, ids (little-endian 32-bit integers) and pieces: where
+    in the sequence each piece of a document lies, in order.
+    """
+    places = ("offset", "length", "doc_id", "piece", "start")
+    parts = F.array_sort(F.collect_list(F.struct(*places, "ids")))
+    grouped = placed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"),
+        F.transform(parts, lambda p: F.struct(p["length"].alias("length"), p["ids"].alias("ids"))).alias("ids"),
+        F.transform(parts, lambda p: F.struct(*[p[c].alias(c) for c in places])).alias("pieces"),
+    )
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [b"".join(_widened(**part) for part in own) for own in batch.column("ids").to_pylist()]
+            yield batch.set_column(2, "ids", pa.array(ids, pa.binary()))
+
+    return grouped.mapInArrow(join, grouped.withColumn("ids", F.lit(b"")).schema)
+
+
+def _widened(length: int, ids: bytes) -> bytes:
+    return ids if len(ids) == 4 * length else np.frombuffer(ids, "<u2").astype("<u4").tobytes()
+
+
+def pack_documents(documents: DataFrame, tokenizer_json: str, end_id: int, capacity: int) -> DataFrame:
+    """Documents (doc_id and text) as training sequences of at most ``capacity`` tokens; see ``training_sequences``.
+
+    Places are found without the ids, which then join their piece.
+    """
+    pieces = token_pieces(documents, tokenizer_json, end_id, capacity, with_ids=True)
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    placed = pack(pieces.drop("ids"), capacity, ["doc_id", "piece", "length", "ids_crc32"])
+    return training_sequences(placed.join(pieces.select("row", "ids"), "row"))
+
+
+def unpacked(sequences: DataFrame) -> DataFrame:
+    """Every piece as read from its sequence: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
+
+    def read(place: Column) -> Column:
+        ids = F.col("ids").substr(place["offset"].cast("int") * 4 + 1, place["length"].cast("int") * 4)
+        return F.struct(
+            *[place[c].alias(c) for c in ("doc_id", "piece", "start", "offset")],
+            (F.octet_length(ids) / 4).cast("long").alias("length"),
+            F.crc32(ids).alias("ids_crc32"),
+        )
+
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", read))).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
