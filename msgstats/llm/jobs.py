@@ -17,7 +17,7 @@ from msgstats.llm import (
     similarity_join,
     token_store,
 )
-from msgstats.llm.shared import new_folder, stored
+from msgstats.llm.shared import new_folder
 from msgstats.llm.tokens import tokenizer_path
 
 URL_RULES = [
@@ -109,10 +109,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as pieces packed into training sequences of at most 4096 tokens."""
+    """All documents packed into training sequences of at most 4096 tokens; each piece as read from there."""
     with open(tokenizer_path()) as file:
-        pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), file.read(), end_id=1, capacity=4096)
-    return packing.pack(stored(pieces, "pieces"), 4096, ["doc_id", "piece", "length", "ids_crc32"])
+        sequences = packing.pack_documents(_table(spark, tables_dir, "documents"), file.read(), end_id=1, capacity=4096)
+    pieces = packing.unpacked(sequences)
+    return pieces.select("length", "doc_id", "piece", "start", "ids_crc32", "sequence_id", "offset")
 
 
 def token_store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

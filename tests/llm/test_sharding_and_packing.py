@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from msgstats.llm import interleave, packing, shared
@@ -70,3 +71,16 @@ def test_documents_survive_packing(spark):
     assert {k: sorted(sum(v, [])) for k, v in found.items()} == {k: sorted(v) for k, v in expected.items()}
     assert sum(found[5], []) == expected[5]
     assert max(map(len, sequences.values())) <= 64
+
+
+def test_pieces_are_read_from_the_sequences(spark):
+    documents = spark.createDataFrame([(i, "some words " * (i * 7 % 50)) for i in range(60)], "doc_id long, text string")
+    with open(tokenizer_path()) as file:
+        spelled = file.read()
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    sequences = shared.stored(packing.pack_documents(documents, spelled, end_id=1, capacity=64), "sequences")
+    expected = packing.token_pieces(documents, spelled, end_id=1, capacity=64).select(columns).collect()
+    assert sorted(packing.unpacked(sequences).select(columns).collect()) == sorted(expected)
+    # Made up for the test: sequences cut short must show in what is read from them.
+    short = sequences.withColumn("ids", F.expr("substring(ids, 1, 4)"))
+    assert packing.unpacked(short).agg(F.sum("length")).first()[0] == sequences.count()
