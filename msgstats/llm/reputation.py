@@ -85,27 +85,36 @@ def _shrunk(stats: DataFrame, level: str, parent_mean: Column) -> DataFrame:
     )
 
 
-def host_reputation(judged: DataFrame) -> DataFrame:
+def host_reputation(pages: DataFrame) -> DataFrame:
     """Posterior of every host's share of good pages: host, domain, suffix, mean, pages.
 
-    ``judged`` has a row per judged page: host (string), good (boolean). Rows with a
-    NULL in either are ignored. ``pages`` is the posterior's weight in pages.
+    ``pages`` has a row per page: host (string), good (boolean, NULL if not judged). Rows
+    without a host are ignored. ``pages`` of the result is the posterior's weight in pages.
+    A host without judged pages has the posterior of its registered domain, or else that
+    of its suffix, or else that of all pages; NULL if no page at all is judged.
     """
-    counts = [F.sum(F.col("good").cast("long")).alias("good"), F.count(F.lit(1)).alias("pages")]
-    hosts = judged.where("host is not null and good is not null").groupBy("host").agg(*counts)
+    counts = [F.coalesce(F.sum(F.col("good").cast("long")), F.lit(0)).alias("good"), F.count("good").alias("pages")]
+    hosts = pages.where("host is not null").groupBy("host").agg(*counts)
     domain, suffix = registered_domain(F.col("host"))
     hosts = stored(hosts.withColumns({"domain": domain, "suffix": suffix}), "hosts")  # every level reads it
+    judged = hosts.where("pages > 0")
     add = [F.sum("good").alias("good"), F.sum("pages").alias("pages")]
-    overall = hosts.agg(((F.sum("good") + 1) / (F.sum("pages") + 2)).alias("all_mean"))
+    overall = judged.agg(
+        ((F.sum("good") + 1) / (F.sum("pages") + 2)).alias("all_mean"), (F.sum("pages") + 2.0).alias("all_pages")
+    )
     suffixes = _shrunk(
-        hosts.groupBy("suffix").agg(*add).join(F.broadcast(overall)), "suffix", F.col("all_mean")
-    ).select("suffix", "suffix_mean")
+        judged.groupBy("suffix").agg(*add).join(F.broadcast(overall)), "suffix", F.col("all_mean")
+    ).select("suffix", "suffix_mean", "suffix_pages")
     domains = _shrunk(
-        hosts.groupBy("domain", "suffix").agg(*add).join(suffixes, "suffix"), "domain", F.col("suffix_mean")
-    ).select("domain", "domain_mean")
-    return _shrunk(hosts.join(domains, "domain"), "host", F.col("domain_mean")).select(
-        "host", "domain", "suffix", F.col("host_mean").alias("mean"), F.col("host_pages").alias("pages")
+        judged.groupBy("domain", "suffix").agg(*add).join(suffixes, "suffix"), "domain", F.col("suffix_mean")
+    ).select("domain", "domain_mean", "domain_pages")
+    known = _shrunk(judged.join(domains, "domain"), "host", F.col("domain_mean"))
+    others = hosts.where("pages = 0").join(domains, "domain", "left").join(suffixes, "suffix", "left")
+    others = others.join(F.broadcast(overall)).withColumns(
+        {f"host_{c}": F.coalesce(f"domain_{c}", f"suffix_{c}", f"all_{c}") for c in ("mean", "pages")}
     )
+    columns = ["host", "domain", "suffix", F.col("host_mean").alias("mean"), F.col("host_pages").alias("pages")]
+    return known.select(*columns).unionByName(others.select(*columns))
 
 
 def filter_urls(
@@ -119,8 +128,9 @@ def filter_urls(
 
     A fitting rule decides. Otherwise the host's posterior does: the page is blocked if
     even the upper bound of the share of good pages, ``deviations`` standard deviations
-    above the mean, is below ``least_good``. A host without judged pages has no evidence
-    against it and is allowed; so is a url without a host.
+    above the mean, is below ``least_good``. A host without judged pages is judged by its
+    registered domain, suffix or all pages (see ``host_reputation``). A url without a host
+    is allowed, as is every url if no page is judged.
 
     ``judged`` has page_id and good (boolean); the pages' own urls give their hosts. Its
     repeated page_ids count once each, good only if all are. Columns of ``pages`` with
@@ -131,7 +141,7 @@ def filter_urls(
     host, path = url_parts(F.col("_url"))
     parted = pages.withColumn("_url", F.col("url")).withColumns({"host": host, "path": path}).drop("_url")
     once = judged.where("page_id is not null").groupBy("page_id").agg(F.min("good").alias("good"))
-    outcomes = parted.where("host != ''").select("page_id", "host").join(once, "page_id")
+    outcomes = parted.where("host != ''").select("page_id", "host").join(once, "page_id", "left")
     posterior = host_reputation(outcomes).select("host", F.col("mean").alias("reputation"), F.col("pages").alias("_pages"))
     spread = F.sqrt(F.col("reputation") * (1 - F.col("reputation")) / (F.col("_pages") + 1))
     judged_pages = (

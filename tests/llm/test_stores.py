@@ -108,6 +108,19 @@ def test_bad_hosts_are_blocked_and_small_ones_follow_their_domain(spark):
     assert found.count() == len(rows)
 
 
+def test_hosts_without_judged_pages_follow_their_domain_or_suffix(spark):
+    judged = {"a.bad.org": 0, "b.bad.org": 0, "a.good.org": 1, "b.good.org": 1, "x.junk": 0, "y.junk": 0, "y.fine": 1, "z.fine": 1}
+    rows = [(f"http://{host}/{k}", good) for host, good in judged.items() for k in range(300)]
+    new = {"new.bad.org": "block", "new.good.org": "allow", "new.junk": "block", "new.fine": "allow", "new.else": "allow"}
+    rows += [(f"http://{host}/", None) for host in new]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, good int")
+    labels = table.where("good is not null").select("page_id", F.col("good").cast("boolean").alias("good"))
+    found = reputation.filter_urls(table.select("page_id", "url"), labels, []).collect()
+    assert len(found) == len(rows)
+    assert {r["host"]: r["verdict"] for r in found if r["host"] in new} == new
+    assert all(r["reputation"] is not None for r in found)
+
+
 def test_registered_domain(spark):
     hosts = ["a.b.example.com", "x.example.co.uk", "localhost", "example.org"]
     row = spark.createDataFrame([(h,) for h in hosts], "host string").select(*reputation.registered_domain(F.col("host"))).collect()
