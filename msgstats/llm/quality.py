@@ -4,7 +4,11 @@ Two multinomials over hashed words and word pairs are counted, one on trusted
 documents and one on the whole corpus. A document's score is the mean log ratio of
 their probabilities over its n-grams: positive where it reads like trusted text. Its own
 n-grams are left out of the corpus's counts.
-Every document is kept or rejected by fixed thresholds; nothing is drawn at random.
+
+The least score that is kept follows from the data, because scores spread more in small
+corpora: trusted documents are scored with their own n-grams left out of both
+multinomials, as if they were new, and a document may lie twice as far below
+their median as their first percentile does. Nothing is drawn at random.
 """
 
 from __future__ import annotations
@@ -25,8 +29,8 @@ from msgstats.operators.sizing import broadcast_if_small
 BUCKETS = 1 << 14
 #: Added to every bucket's count in both multinomials.
 SMOOTHING = 0.5
-#: Least mean log ratio of a document that is kept.
-LEAST_SCORE = -0.1
+#: How far below the median of trusted scores a document may lie, in distances of their first percentile.
+REACH = 2.0
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -114,7 +118,7 @@ def _counts(documents: DataFrame, trusted: str, text: str, size: int) -> np.ndar
 def score_quality(
     documents: DataFrame,
     labels: DataFrame,
-    least_score: float = LEAST_SCORE,
+    least_score: float | None = None,
     least_words: int = 50,
     most_repeated: float = 0.5,
     size: int = BUCKETS,
@@ -124,7 +128,8 @@ def score_quality(
 
     A document fails the base rules if it has fewer than ``least_words`` words or more
     than a ``most_repeated`` share of them are repeated. The others are kept if their
-    score is at least ``least_score``. ``labels`` (doc_id, quality) marks trusted
+    score is at least ``least_score``, by default the one derived from trusted documents
+    that pass the base rules. ``labels`` (doc_id, quality) marks trusted
     documents by quality 1; a document with contradicting labels is not trusted. If no
     document is trusted, scores are 0. A NULL text has no words. Columns of the input
     with the added names are replaced.
@@ -145,12 +150,11 @@ def score_quality(
     trusted = trusted.select("doc_id", F.lit(True).alias("_trusted"))
     marked = documents.select("doc_id", text).join(broadcast_if_small(trusted), "doc_id", "left")
     corpus, target = _counts(marked, "_trusted", text, size)
-    tables = documents.sparkSession.sparkContext.broadcast((corpus, np.log(target + SMOOTHING)))
-    # Turns counts into probabilities: the difference of both multinomials' sizes.
-    scale = np.log(corpus.sum() + SMOOTHING * size) - np.log(target.sum() + SMOOTHING * size)
+    tables = documents.sparkSession.sparkContext.broadcast((corpus, target))
     any_trusted = target.sum() > 0
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch], own_target: bool = False) -> Iterator[pa.RecordBatch]:
+        corpus, target = tables.value
         for batch in chunks(batches, text):
             column = batch.column(text)
             words = split_words(column, SPACED, lower=False)
@@ -158,15 +162,23 @@ def score_quality(
             # The corpus without the document itself, which a small corpus would take for typical.
             own, times = np.unique(of * size + buckets, return_counts=True)
             of, buckets = own // size, own % size
-            corpus, target = tables.value
-            ratio = target[buckets] - np.log((corpus[buckets] - times).clip(0) + SMOOTHING) + scale
-            total = np.bincount(of, ratio * times * any_trusted, minlength=len(column))
-            score = total / np.bincount(of, times, minlength=len(column)).clip(1)
-            new = text_statistics(column, words) | {"score": score}
+            total = np.bincount(of, times, minlength=len(column))
+            ratio = np.log((target[buckets] - times * own_target).clip(0) + SMOOTHING)
+            ratio -= np.log((corpus[buckets] - times).clip(0) + SMOOTHING)
+            # Turns counts into probabilities: the difference of both multinomials' sizes.
+            scale = np.log((corpus.sum() - total).clip(0) + SMOOTHING * size)
+            scale -= np.log((target.sum() - total * own_target).clip(0) + SMOOTHING * size)
+            score = np.bincount(of, ratio * times, minlength=len(column)) / total.clip(1) + scale
+            new = text_statistics(column, words) | {"score": np.where(any_trusted & (total > 0), score, 0.0)}
             arrays = [*batch.columns, *(pa.array(new[name]) for name in added)]
             yield pa.RecordBatch.from_arrays(arrays, names=[*batch.schema.names, *added])
 
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
+    if least_score is None:
+        known = marked.where("_trusted").select(text)
+        known = known.mapInArrow(lambda batches: judge(batches, own_target=True), extended(known, added)).where(~failed)
+        low, middle = known.agg(F.percentile_approx("score", [0.01, 0.5]).alias("at")).first()["at"] or (0.0, 0.0)
+        least_score = middle - REACH * (middle - low)
     return (
         documents.mapInArrow(judge, extended(documents, added))
         .withColumn("base_failed", failed)
