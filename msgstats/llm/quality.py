@@ -129,8 +129,9 @@ def score_quality(
     A document fails the base rules if it has fewer than ``least_words`` words or more
     than a ``most_repeated`` share of them are repeated. The others are kept if their
     score is at least ``least_score``, by default the one derived from trusted documents
-    that pass the base rules. ``labels`` (doc_id, quality) marks trusted
-    documents by quality 1; a document with contradicting labels is not trusted. If no
+    that pass the base rules. ``labels`` (doc_id, quality and, if known, toxic) marks
+    trusted documents by quality 1, unless toxic is 1; a document with contradicting
+    labels is not trusted. If no
     document is trusted, scores are 0. A NULL text has no words. Columns of the input
     with the added names are replaced.
 
@@ -146,7 +147,9 @@ def score_quality(
         "score": "double",
     }
     documents = without(documents, *added, "base_failed", "kept", "_trusted")
-    trusted = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("_q")).where("_q = 1")
+    toxic = F.max("toxic") if "toxic" in labels.columns else F.lit(0)
+    trusted = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("_q"), toxic.alias("_t"))
+    trusted = trusted.where("_q = 1 and coalesce(_t, 0) != 1")
     trusted = trusted.select("doc_id", F.lit(True).alias("_trusted"))
     marked = documents.select("doc_id", text).join(broadcast_if_small(trusted), "doc_id", "left")
     corpus, target = _counts(marked, "_trusted", text, size)
