@@ -3,6 +3,11 @@
 Both steps are one-versus-one linear support vector machines over hashed byte
 trigrams. Closely related languages share most trigrams, so the machines that part
 them are trained on those languages alone.
+
+The machines choose a language for any text. Whether the text fits it at all is told by
+the mean log frequency that its trigrams have in that language: it may lie twice as far
+below the median of the language's own documents as their first percentile does. Each of
+these is measured against the others, as if it were new.
 """
 
 from __future__ import annotations
@@ -33,6 +38,11 @@ SCALE = 30
 #: Training documents per language, whose features a single task holds.
 SAMPLE = 1000
 
+#: Least frequency of a trigram in a language.
+UNSEEN = 0.1 / FEATURES
+#: How far below the median a fitting text may lie, in distances of the first percentile.
+REACH = 2.0
+
 _FOLD = np.arange(256, dtype=np.uint32)  # letters lower-cased, everything else in ASCII a space
 _FOLD[:128] = 32
 _FOLD[97:123] = np.arange(97, 123)
@@ -85,10 +95,21 @@ def _frequencies(texts: pa.Array) -> np.ndarray:
     return out * SCALE
 
 
+def _usual(texts: pa.Array) -> np.ndarray:
+    """Log frequencies of a language's trigrams, then median and reach of its texts' means and their median size."""
+    own = _frequencies(texts) / SCALE
+    total = own.sum(axis=0)
+    means = [row @ np.log((total - row).clip(0) / max(len(own) - 1, 1) + UNSEEN) for row in own]
+    low, middle = np.percentile(means, [1, 50])
+    size = np.median(np.diff(_trigrams(texts)[1]))
+    return np.concatenate([np.log(total / len(own) + UNSEEN), [middle, REACH * (middle - low), size]])
+
+
 class Languages:
-    """The machines of both levels."""
+    """The machines of both levels, and what is usual in each language (see ``_usual``)."""
 
-    def __init__(self, machines: dict[tuple[str, str], np.ndarray], family_of: dict[str, str]):
+    def __init__(self, machines: dict[tuple[str, str], np.ndarray], family_of: dict[str, str], usual: dict[str, np.ndarray]):
+        self.usual = usual
         self.pairs = list(machines)
         self.weights = np.array([machines[p] for p in self.pairs], np.float32).reshape(len(self.pairs), FEATURES + 1)
         self.members: dict[str, list[str]] = {}
@@ -106,7 +127,8 @@ class Languages:
         best = wins.argmax(axis=0)
         return best, sure[best, np.arange(n)]
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """For each text its language, how sure that is and whether the text fits the language."""
         feature, bounds = _trigrams(texts)
         n, size = len(texts), np.maximum(np.diff(bounds), 1)
         margin = {
@@ -121,7 +143,13 @@ class Languages:
             language, sure = self._choose(self.members[name], margin, n)
             out[own] = np.array(self.members[name], object)[language[own]]
             score[own] *= sure[own]
-        return out.tolist(), score
+        fits = np.zeros(n, bool)
+        for name, usual in self.usual.items():
+            middle, reach, typical = usual[FEATURES:]
+            # Means of shorter texts vary more.
+            least = middle - reach * np.sqrt(np.maximum(typical / size, 1))
+            fits |= (out == name) & (sums(usual[feature], bounds) / size >= least)
+        return out.tolist(), score, fits
 
 
 def has_letters(text: str) -> Column:
@@ -159,8 +187,6 @@ def train_languages(
     duels = [(a, b, "family") for a, b in combinations(groups, 2)]
     for family in groups:
         duels += [(a, b, "lang") for a, b in combinations(sorted(k for k, f in family_of.items() if f == family), 2)]
-    if not duels:
-        return Languages({}, family_of)
     # A row goes to every duel that its family or language takes part in.
     sides: dict[str, list] = {lang: [] for lang in sizes}
     for k, (a, b, level) in enumerate(duels):
@@ -169,26 +195,31 @@ def train_languages(
             if name in (a, b):
                 sides[lang].append((k, 1.0 if name == a else -1.0))
     rows = [(lang, k, side) for lang, own in sides.items() for k, side in own]
+    names = sorted(sizes)
+    rows += [(lang, len(duels) + k, 0.0) for k, lang in enumerate(names)]  # to learn what is usual in each
     plan = documents.sparkSession.createDataFrame(rows, "lang string, duel int, side double")
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["side", "text"])
-        weights = _train(_frequencies(pa.array(rows["text"], pa.large_string())), rows["side"].to_numpy())
+        texts, side = pa.array(rows["text"], pa.large_string()), rows["side"].to_numpy()
+        weights = _train(_frequencies(texts), side) if side.any() else _usual(texts)
         return pd.DataFrame({"duel": [rows["duel"].iloc[0]], "weights": [weights]})
 
     fitted = chosen.join(F.broadcast(plan), "lang").groupBy("duel").applyInPandas(fit, "duel int, weights array<double>")
-    return Languages({duels[r["duel"]][:2]: np.array(r["weights"]) for r in fitted.collect()}, family_of)
+    found = {r["duel"]: np.array(r["weights"]) for r in fitted.collect()}
+    machines = {duel[:2]: found[k] for k, duel in enumerate(duels) if k in found}
+    return Languages(machines, family_of, {lang: found[len(duels) + k] for k, lang in enumerate(names)})
 
 
 def identify_language(documents: DataFrame, languages: Languages | None, text: str = "text") -> DataFrame:
-    """Add lang_pred and score (0 to 1) from the whole text alone.
+    """Add lang_pred, score (0 to 1) and fits (whether the text is like others in lang_pred) from the whole text alone.
 
-    A text without letters (NULL and empty ones too) is ``und`` with score 0, as is
+    A text without letters (NULL and empty ones too) is ``und`` with score 0 and does not fit, as is
     every text if nothing was learned. Columns of the input with these names are
     replaced.
     """
     prepare_workers(documents.sparkSession)
-    documents = without(documents, "lang_pred", "score", "_letters")
+    documents = without(documents, "lang_pred", "score", "fits", "_letters")
     kept = documents.columns
     lettered = documents.withColumn("_letters", F.coalesce(has_letters(text), F.lit(False)))
     model = documents.sparkSession.sparkContext.broadcast(languages)
@@ -196,15 +227,15 @@ def identify_language(documents: DataFrame, languages: Languages | None, text: s
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text):
             letters = batch.column("_letters").to_numpy(zero_copy_only=False)
-            names, scores = ["und"] * len(letters), np.zeros(len(letters))
+            names, scores, fits = ["und"] * len(letters), np.zeros(len(letters)), np.zeros(len(letters), bool)
             if model.value is not None:
-                found, sure = model.value.predict(batch.column(text))
+                found, sure, fits = model.value.predict(batch.column(text))
                 names = [name if ok else "und" for name, ok in zip(found, letters, strict=True)]
                 scores = np.where(letters, sure, 0.0)
-            new = [pa.array(names, pa.string()), pa.array(scores)]
-            names = [*batch.schema.names, "lang_pred", "score"]
+            new = [pa.array(names, pa.string()), pa.array(scores), pa.array(fits & letters)]
+            names = [*batch.schema.names, "lang_pred", "score", "fits"]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=names)
 
-    return lettered.mapInArrow(predict, extended(lettered, {"lang_pred": "string", "score": "double"})).select(
-        *[F.col(f"`{c}`") for c in kept], "lang_pred", "score"
+    return lettered.mapInArrow(predict, extended(lettered, {"lang_pred": "string", "score": "double", "fits": "boolean"})).select(
+        *[F.col(f"`{c}`") for c in kept], "lang_pred", "score", "fits"
     )
