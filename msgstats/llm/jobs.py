@@ -12,6 +12,7 @@ from msgstats.llm import (
     language,
     mixing_model,
     packing,
+    prefix_trie,
     quality,
     reputation,
     similarity_join,
@@ -144,3 +145,16 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("held_out", ~F.col("learned")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def shared_conversation_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All conversations as a trie of shared first turns.
+
+    Each group of five ids is taken as branches of one conversation: up to eight of its
+    first turns, then the branch's own.
+    """
+    conversations = _table(spark, tables_dir, "conversations")
+    head = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9
+    ids = conversations.where("conv_id is not null").select("conv_id").distinct()
+    plans = ids.select("conv_id", (F.col("conv_id") - F.col("conv_id") % 5).alias("base_id"), head.alias("head"))
+    return prefix_trie.prefix_trie(conversations, plans)
