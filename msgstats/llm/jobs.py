@@ -11,6 +11,7 @@ from msgstats.llm import (
     interleave,
     language,
     mixing_model,
+    multi_index,
     packing,
     prefix_trie,
     quality,
@@ -158,3 +159,13 @@ def shared_conversation_starts(spark: SparkSession, tables_dir: str) -> DataFram
     ids = conversations.where("conv_id is not null").select("conv_id").distinct()
     plans = ids.select("conv_id", (F.col("conv_id") - F.col("conv_id") % 5).alias("base_id"), head.alias("head"))
     return prefix_trie.prefix_trie(conversations, plans)
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding: rows of other labels that score nearly as high as its own.
+
+    Every seventh row is taken as mislabelled, with the next of the ten labels.
+    """
+    rows = multi_index.usable_vectors(_table(spark, tables_dir, "embeddings"))
+    rows = rows.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return multi_index.hard_negatives(rows, F.col("vec_id") % 50 == 0)
