@@ -13,6 +13,7 @@ from msgstats.llm import (
     mixing_model,
     multi_index,
     packing,
+    page_text,
     prefix_trie,
     quality,
     reputation,
@@ -169,3 +170,9 @@ def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = multi_index.usable_vectors(_table(spark, tables_dir, "embeddings"))
     rows = rows.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
     return multi_index.hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page, without menus, adverts, comments and other furniture."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract_text(pages).select("page_id", "url", "text", "n_chars")
