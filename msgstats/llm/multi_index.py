@@ -267,12 +267,12 @@ def hard_negatives(
     """
     spark = rows.sparkSession
     ensure_importable(spark)
-    rows = stored(rows, "vectors")
+    rows = stored(rows.withColumn("is_anchor", is_anchor), "vectors")
     result = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
     if rows.isEmpty():
         return spark.createDataFrame([], result)
     index = build_index(rows)
-    anchors = stored(rows.where(is_anchor).groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("least")).select("vec_id", "least.*"), "anchors")
+    anchors = stored(rows.where("is_anchor").groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("least")).select("vec_id", "least.*"), "anchors")
 
     wanted = "array<struct<key: long, count: int, same_label: boolean, low: double, high: double>>"
     first = F.array(F.struct(F.lit(0), F.lit(positives), F.lit(True), F.lit(-math.inf), F.lit(math.inf))).cast(wanted)
