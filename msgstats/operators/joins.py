@@ -1,9 +1,11 @@
-"""Left joins whose left key may be NULL on many rows.
+"""Joins in which one key may hold a large share of the rows.
 
-A NULL key never matches, but a shuffle join still hashes every NULL-keyed row to
+``left_join_spreading_nulls`` is for left keys that may be NULL on many rows. A NULL key never matches, but a shuffle join still hashes every NULL-keyed row to
 the same partition. Keying by (key is NULL, key or a salt) spreads those rows:
 the salt comes from the row position, not the content, so many identical rows
 spread too, and no right row can match them because every right key is present.
+
+``join_hot_keys`` is for keys that some known number of left rows share.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NULL_KEY_SALTS = 1024
+#: Left rows from which on a key is hot.
+HOT_ROWS = 100_000
 
 
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
@@ -30,3 +34,15 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
         F.struct(F.lit(False).alias("missing"), F.col(right_key).cast(key_type).alias("value")),
     ).drop(right_key)
     return keyed.join(facts, "_join_key", "left").drop("_join_key")
+
+
+def join_hot_keys(left: DataFrame, right: DataFrame, keys: list[str], rows: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``left`` JOIN ``right`` on ``keys``, where column ``rows`` of ``right`` is the number of left rows of its key.
+
+    Keys are unique in ``right``. Those with ``hot_rows`` left rows or more are broadcast, so
+    their left rows stay where they are. There is at most one for each ``hot_rows`` left
+    rows. All other keys are joined by shuffle. ``rows`` is dropped.
+    """
+    hot = F.broadcast(right.where(F.col(rows) >= hot_rows).drop(rows))
+    rest = right.where(F.col(rows) < hot_rows).drop(rows)
+    return left.join(hot, keys).unionByName(left.join(hot.select(*keys), keys, "left_anti").join(rest, keys))

@@ -26,14 +26,19 @@ def word_topics(
     max_iter: int = 20,
     seed: int = 7,
     tokens: Column | None = None,
+    every_word: bool = False,
 ) -> DataFrame:
     """(word, topic) for every training word with a letter or digit, topic named 'topic_<n>'.
 
+    With ``every_word``, punctuation and white space get topics too.
+
     A word's topic is the one in which it is most frequent. Iteration ends after
     ``max_iter`` rounds or when the messages' likelihood grows by less than 0.01%.
     """
     checkpoint_dir(messages.sparkSession)
-    words = F.filter(tokens_of(messages, tokens), lambda t: t.rlike(r"[\p{L}\p{Nd}]"))
+    words = tokens_of(messages, tokens)
+    if not every_word:
+        words = F.filter(words, lambda t: t.rlike(r"[\p{L}\p{Nd}]"))
     rows = training_messages(messages).select(F.monotonically_increasing_id().alias("row"), words.alias("words"))
     counts = rows.select("row", F.explode_outer("words").alias("word")).where(F.col("word").isNotNull())
     counts = counts.groupBy("row", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from msgstats.operators import naive_bayes, stopwords, vectors
 from msgstats.operators.ids import assign_word_ids
 from msgstats.operators.sizing import broadcast_if_small
+from msgstats.operators.split import split_held_out
 from msgstats.operators.stats import word_stats
 from msgstats.operators.topics import word_topics
-from msgstats.plans.word_table import stopword_set
+from msgstats.plans.word_table import filled_word_table, stopword_set
 from msgstats.sources.tables import TableRef, checkpoint_dir, read_table, write_table
 
 
@@ -125,3 +126,19 @@ def fill_word_flags(spark: SparkSession, words: TableRef | str, stop: DataFrame)
 def fill_topics(spark: SparkSession, messages: TableRef | str, words: TableRef | str, k: int = 10) -> DataFrame:
     """Write each training word's topic into the word table."""
     return fill_table(spark, words, word_topics(read_table(spark, messages), k=k), "word", ["topic"])
+
+
+def fill_word_table(
+    spark: SparkSession, messages: TableRef | str, words: TableRef | str, stop: DataFrame, topics: int = 10
+) -> DataFrame:
+    """Fill topic, stopword flag, word length and total occurrences of the stored word table in one step."""
+    checkpoint_dir(spark)
+    filled = filled_word_table(read_table(spark, words), read_table(spark, messages), stop, topics).checkpoint()
+    write_table(filled, words, mode="overwrite")
+    return filled
+
+
+def fill_training_split(spark: SparkSession, messages: TableRef | str, held_out_share: float = 0.1) -> DataFrame:
+    """Divide the stored messages anew and write is_train into the message table."""
+    updates = split_held_out(read_table(spark, messages), held_out_share)
+    return fill_table(spark, messages, updates, "id", ["is_train"])

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from msgstats.operators import (
     dedup,
     deliveries,
+    label_noise,
+    matching,
     naive_bayes,
     parse,
     profile,
     quality,
     segment,
+    split,
     stats,
     stopwords,
     tokens,
@@ -368,11 +371,33 @@ def word_predicted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_topics(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """Word table with each word's most likely LDA topic (10 topics)."""
+    """Word table with each word's most likely topic (10 topics)."""
     messages = _messages(spark, tables_dir)
     return word_table.word_table_with_topics(messages, topics.word_topics(messages, k=k))
 
 
+def suspect_labels(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Training messages whose label contradicts a spam model trained without their fold (4 folds)."""
+    return label_noise.suspect_labels(_messages(spark, tables_dir), k)
+
+
+def fill_stored_word_table(spark: SparkSession, tables_dir: str, topics: int = 10) -> DataFrame:
+    """The stored word table with topic, stopword flag, word length and total occurrences filled."""
+    words, stop = table(spark, tables_dir, "word_store"), table(spark, tables_dir, "stopwords")
+    return word_table.filled_word_table(words, _messages(spark, tables_dir), stop, topics)
+
+
+def split_held_out_messages(spark: SparkSession, tables_dir: str, held_out_share: float = 0.1) -> DataFrame:
+    """A new split into training and held-out messages (a tenth) that never divides near copies."""
+    return split.split_held_out(_messages(spark, tables_dir), held_out_share)
+
+
+def known_spam_matches(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Delivered lines that nearly repeat stored spam, each with its closest message."""
+    lines = parse.parse_lines(table(spark, tables_dir, "sms_lines"))
+    return matching.known_spam_matches(lines, _messages(spark, tables_dir), threshold)
+
+
 def near_duplicate_clusters(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Exact Jaccard (3-shingle) connected components; prefix filtering, pivot checks, then
     only cross-component pairs.
@@ -408,3 +433,17 @@ def spam_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carrier-days whose spam share is at least twice, and 0.2 above, the carrier's mean
     of the previous 7 days, on days with 20 or more loadable lines."""
     return deliveries.spam_burst_alerts(_validated(spark, tables_dir))
+
+
+def carrier_vocabulary_drift(spark: SparkSession, tables_dir: str, min_lines: int = 10) -> DataFrame:
+    """Words whose share of a carrier's spam at least doubled from one week to the next, to
+    describe new campaigns.
+    """
+    return deliveries.carrier_vocabulary_drift(parse.parse_lines(table(spark, tables_dir, "sms_lines")), min_lines)
+
+
+def spam_link_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link hosts seen in delivered spam with their lines, carriers and first arrival, as a
+    basis for blocking.
+    """
+    return deliveries.spam_link_hosts(parse.parse_lines(table(spark, tables_dir, "sms_lines")))

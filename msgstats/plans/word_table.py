@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgstats.functions.text import strip_space
+from msgstats.functions.text import decode_tokens, strip_space
 from msgstats.operators.ids import assign_word_ids
 from msgstats.operators.quality import new_word_conflicts
 from msgstats.operators.sizing import broadcast_if_small
 from msgstats.operators.stats import ham_share, word_stats
+from msgstats.operators.topics import word_topics
 from msgstats.sources.tables import TableRef, checkpoint_dir
 
 # The word table: name and SQL type of its 11 columns, in stored order.
@@ -113,6 +114,24 @@ def word_table_with_topics(messages: DataFrame, topics: DataFrame) -> DataFrame:
     return shape_word_table(table, COUNT_COLUMNS + ("topic",))
 
 
+def filled_word_table(words: DataFrame, messages: DataFrame, stopwords: DataFrame, topics: int = 10) -> DataFrame:
+    """The stored word table with topic, is_stopword, word_length and all_num filled.
+
+    Topics are fitted on the stored tokens of every training message. Every word among
+    them has one, however rare; a stored word that no training message has gets NULL.
+    """
+    stop = stopword_set(stopwords).withColumn("_stop", F.lit(1))
+    found = word_topics(messages, k=topics, tokens=decode_tokens("split_result_string"), every_word=True)
+    computed = {
+        "is_stopword": F.coalesce("_stop", F.lit(0)),
+        "word_length": F.length("word"),
+        "all_num": F.col("true_pos_num") + F.col("true_neg_num"),
+        "topic": F.col("_topic"),
+    }
+    joined = words.join(broadcast_if_small(stop), "word", "left").join(found.withColumnRenamed("topic", "_topic"), "word", "left")
+    return joined.select(*[computed.get(name, F.col(name)).cast(kind).alias(name) for name, kind in WORD_COLUMNS])
+
+
 def store_word_table(
     messages: DataFrame,
     target: TableRef | str,
