@@ -5,7 +5,9 @@ command line:
 
 * ``parquet:/path/to/folder`` (or a bare path): a Parquet folder or file;
 * ``catalog:db.table``: a table in the session catalog;
-* ``jdbc:<url>#<table>``: a table in a relational database reached over JDBC.
+* ``jdbc:<url>#<table>``: a table in a relational database reached over JDBC;
+  ``jdbc:<url>#<table>@<column>`` is read in parallel, in ranges of that numeric column,
+  and ``...@<column>/<n>`` in n ranges.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from pyspark.sql.window import Window
 
 #: Input splits whose line counts are broadcast when raw files are read.
 MAX_BROADCAST_SPLITS = 1_000_000
+#: Between a table's name and a version of it, before and after the version has been replaced.
+NEW, BEFORE = "__new_", "__before_"
+#: Set on a catalog table whose partitions have been moved but not yet listed anew.
+MOVED = "partitions.moved"
 
 
 @dataclass(frozen=True)
@@ -30,6 +36,8 @@ class TableRef:
     location: str
     url: str | None = None
     options: dict = field(default_factory=dict)
+    partition_column: str | None = None
+    partitions: int | None = None
 
     @classmethod
     def parse(cls, text: str) -> TableRef:
@@ -39,7 +47,9 @@ class TableRef:
             url, _, table = text.rpartition("#")
             if not table or not url:
                 raise ValueError(f"expected jdbc:<url>#<table>, got {text!r}")
-            return cls("jdbc", table, url=url)
+            table, _, ranges = table.partition("@")
+            column, _, parts = ranges.partition("/")
+            return cls("jdbc", table, url=url, partition_column=column or None, partitions=int(parts) if parts else None)
         if text.startswith("parquet:"):
             return cls("parquet", text[len("parquet:"):])
         return cls("parquet", text)
@@ -72,13 +82,15 @@ def read_table(
 ) -> DataFrame:
     """Read a table; filters and column selections applied later reach the scan.
 
-    A JDBC table read with ``jdbc_partition_column`` is split into
-    ``jdbc_partitions`` range queries between the column's least and greatest
-    value, which one small aggregate query on the database finds first.
+    A JDBC table read with ``jdbc_partition_column`` (by default the column that ``ref``
+    names) is split into ``jdbc_partitions`` range queries between the column's least and
+    greatest value, which one small aggregate query on the database finds first.
     """
     ref = TableRef.of(ref)
-    if ref.kind == "jdbc" and jdbc_partition_column:
-        return _read_jdbc_partitioned(spark, ref, jdbc_partition_column, jdbc_partitions)
+    column = jdbc_partition_column or ref.partition_column
+    if ref.kind == "jdbc" and column:
+        return _read_jdbc_partitioned(spark, ref, column, jdbc_partitions or ref.partitions)
+    finish_replacement(spark, ref)
     if ref.kind == "parquet":
         df = spark.read.parquet(ref.location)
     elif ref.kind == "catalog":
@@ -126,6 +138,7 @@ def table_exists(spark: SparkSession, ref: TableRef | str) -> bool:
     that cannot be read must not pass for one that is not there.
     """
     ref = TableRef.of(ref)
+    finish_replacement(spark, ref)
     if ref.kind == "catalog":
         return spark.catalog.tableExists(ref.location)
     try:
@@ -150,11 +163,15 @@ def _says_missing(error: Exception) -> bool:
     return state in _MISSING_STATES or any(words in text for words in _MISSING_WORDS)
 
 
+def _catalog_partition_columns(spark: SparkSession, name: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+
+
 def partition_columns(spark: SparkSession, ref: TableRef | str) -> list[str]:
     """The columns an existing table is laid out by, outermost first."""
     ref = TableRef.of(ref)
     if ref.kind == "catalog":
-        return [c.name for c in spark.catalog.listColumns(ref.location) if c.isPartition]
+        return _catalog_partition_columns(spark, ref.location)
     if ref.kind != "parquet":
         return []
     columns: list[str] = []
@@ -186,8 +203,10 @@ def write_table(
 
     An existing table keeps its layout. Rows are appended in the table's own columns.
     Overwriting writes the new version beside the old one and then swaps their names, so
-    a failed write leaves the table as it was. The old version stays under the table's
-    name with ``__before_<id>`` until its owner drops it.
+    a failed write leaves the table as it was. If the swap itself is interrupted, the next
+    read or write through this module finishes it. The old version stays under the table's
+    name with ``__before_<id>`` until its owner drops it. A database replaces its tables
+    by its own rules.
     """
     ref, spark = TableRef.of(ref), df.sparkSession
     if ref.kind == "jdbc":
@@ -204,11 +223,10 @@ def write_table(
         if mode == "append":
             df = in_columns_of(df, read_table(spark, ref, min_partitions=1))
         else:
-            version = uuid.uuid4().hex[:12]
-            beside = replace(ref, location=f"{ref.location.rstrip('/')}__new_{version}")
-            _save(df, beside, "errorifexists", partition_by)
-            _rename(spark, ref, f"{ref.location.rstrip('/')}__before_{version}")
-            _rename(spark, beside, ref.location.rstrip("/"))
+            name, version = ref.location.rstrip("/"), uuid.uuid4().hex[:12]
+            _save(df, replace(ref, location=f"{name}{NEW}{version}"), "errorifexists", partition_by)
+            _rename(spark, ref, f"{name}{BEFORE}{version}")
+            finish_replacement(spark, ref)
             return
     _save(df, ref, mode, partition_by)
 
@@ -228,18 +246,61 @@ def _save(df: DataFrame, ref: TableRef, mode: str, partition_by: list[str] | Non
 
 def _rename(spark: SparkSession, ref: TableRef, name: str) -> None:
     if ref.kind == "catalog":
-        partitioned = partition_columns(spark, ref)
+        if partition_columns(spark, ref):
+            spark.sql(f"ALTER TABLE {ref.location} SET TBLPROPERTIES ('{MOVED}' = 'true')")
         spark.sql(f"ALTER TABLE {ref.location} RENAME TO {name}")
-        if partitioned:  # the catalog still has the partitions' former folders
-            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        _find_moved_partitions(spark, name)
         return
-    path = spark._jvm.org.apache.hadoop.fs.Path(ref.location)
-    store = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    store, path = _store(spark, ref.location)
     if not store.rename(path, spark._jvm.org.apache.hadoop.fs.Path(name)):
         raise OSError(f"could not rename {ref.location} to {name}")
     spark.catalog.refreshByPath(ref.location)
 
 
+def _store(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _find_moved_partitions(spark: SparkSession, name: str) -> None:
+    """After a renaming the catalog still has the partitions' former folders; list the new ones."""
+    if any(row["key"] == MOVED for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ('{MOVED}')")
+
+
+def finish_replacement(spark: SparkSession, ref: TableRef | str) -> None:
+    """Complete the replacement of a table that has been put aside but not yet replaced.
+
+    The old version is only put aside once the new one is whole. So if the table is
+    missing and both versions are there, the new one takes its name.
+    """
+    ref = TableRef.of(ref)
+    name = ref.location.rstrip("/")
+    if ref.kind == "catalog":
+        if spark.catalog.tableExists(name):
+            if _catalog_partition_columns(spark, name):
+                _find_moved_partitions(spark, name)
+            return
+        database, _, table = name.rpartition(".")
+        if database and not spark.catalog.databaseExists(database):
+            return
+        where = f" IN {database}" if database else ""
+        aside = [row["tableName"] for row in spark.sql(f"SHOW TABLES{where} LIKE '{table}{BEFORE}*'").collect()]
+        versions = [version for old in aside if spark.catalog.tableExists(f"{name}{NEW}{(version := old.rpartition('_')[2])}")]
+    elif ref.kind == "parquet":
+        store, path = _store(spark, name)
+        if any(c in name for c in "*?[{") or store.exists(path):
+            return
+        aside = store.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{name}{BEFORE}*")) or []
+        versions = [version for old in aside if store.exists(_store(spark, f"{name}{NEW}{(version := old.getPath().getName().rpartition('_')[2])}")[1])]
+    else:
+        return
+    for version in versions[:1]:
+        _rename(spark, replace(ref, location=f"{name}{NEW}{version}"), name)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
