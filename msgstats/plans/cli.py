@@ -62,6 +62,13 @@ def cmd_ingest(args) -> None:
     )
 
 
+def cmd_load_by_month(args) -> None:
+    from msgstats.plans.loads import load_by_month
+
+    spark = _session()
+    load_by_month(spark, _lines(spark, args.lines), args.messages, args.quarantine, args.journal)
+
+
 def cmd_validate(args) -> None:
     from msgstats.operators.parse import parse_lines, validate_lines
     from msgstats.sources.tables import read_table, table_exists, write_table
@@ -131,6 +138,12 @@ def cmd_fill(args) -> None:
         if not args.words:
             raise SystemExit("--words is needed")
         fill.fill_topics(spark, args.messages, args.words)
+    elif args.what == "split":
+        fill.fill_training_split(spark, args.messages)
+    elif args.what == "words":
+        if not args.words or not args.stopwords:
+            raise SystemExit("--words and --stopwords are needed")
+        fill.fill_word_table(spark, args.messages, args.words, read_table(spark, args.stopwords))
     elif args.what == "word-flags":
         if not args.words or not args.stopwords:
             raise SystemExit("--words and --stopwords are needed")
@@ -154,7 +167,7 @@ def cmd_stream_ingest(args) -> None:
     spark = _session()
     paths = IngestStreamPaths(
         landing=args.landing, messages=args.messages, quarantine=args.quarantine,
-        outcomes=args.outcomes, checkpoint=args.checkpoint,
+        outcomes=args.outcomes, checkpoint=args.checkpoint, word_stats=args.word_stats,
     )
     stored = read_table(spark, args.stored) if args.stored and table_exists(spark, args.stored) else None
     model = load_model(spark, args.model) if args.model else None
@@ -244,6 +257,13 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--partition-by-train", action="store_true", help="lay a new table out by is_train")
     p.set_defaults(func=cmd_ingest)
 
+    p = sub.add_parser("load-by-month", help="load delivered lines month by month, each load once even when repeated")
+    p.add_argument("--lines", required=True)
+    p.add_argument("--messages", required=True)
+    p.add_argument("--quarantine", required=True)
+    p.add_argument("--journal", required=True, help="folder that notes what each load has done")
+    p.set_defaults(func=cmd_load_by_month)
+
     p = sub.add_parser("validate", help="check delivered lines without loading them")
     p.add_argument("--lines", required=True)
     p.add_argument("--messages", required=True, help="the message table whose ids count as existing")
@@ -282,6 +302,7 @@ def build_parser() -> argparse.ArgumentParser:
         "what",
         choices=[
             "stopwords", "clean", "keywords", "vectors", "predictions", "predicted-counts", "topics", "word-flags",
+            "words", "split",
         ],
     )
     p.add_argument("--messages", required=True)
@@ -302,6 +323,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--quarantine", required=True)
     p.add_argument("--outcomes", required=True)
     p.add_argument("--checkpoint", required=True)
+    p.add_argument("--word-stats", help="folder to publish the message table's word statistics in")
     p.add_argument("--stored", help="message table whose ids count as existing")
     p.add_argument("--model", help="a stored naive Bayes model to score accepted lines")
     p.add_argument("--max-files-per-trigger", type=int, default=16)

@@ -251,13 +251,13 @@ def _rename(spark: SparkSession, ref: TableRef, name: str) -> None:
         spark.sql(f"ALTER TABLE {ref.location} RENAME TO {name}")
         _find_moved_partitions(spark, name)
         return
-    store, path = _store(spark, ref.location)
+    store, path = store_and_path(spark, ref.location)
     if not store.rename(path, spark._jvm.org.apache.hadoop.fs.Path(name)):
         raise OSError(f"could not rename {ref.location} to {name}")
     spark.catalog.refreshByPath(ref.location)
 
 
-def _store(spark: SparkSession, location: str):
+def store_and_path(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
@@ -290,11 +290,11 @@ def finish_replacement(spark: SparkSession, ref: TableRef | str) -> None:
         aside = [row["tableName"] for row in spark.sql(f"SHOW TABLES{where} LIKE '{table}{BEFORE}*'").collect()]
         versions = [version for old in aside if spark.catalog.tableExists(f"{name}{NEW}{(version := old.rpartition('_')[2])}")]
     elif ref.kind == "parquet":
-        store, path = _store(spark, name)
+        store, path = store_and_path(spark, name)
         if any(c in name for c in "*?[{") or store.exists(path):
             return
         aside = store.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{name}{BEFORE}*")) or []
-        versions = [version for old in aside if store.exists(_store(spark, f"{name}{NEW}{(version := old.getPath().getName().rpartition('_')[2])}")[1])]
+        versions = [version for old in aside if store.exists(store_and_path(spark, f"{name}{NEW}{(version := old.getPath().getName().rpartition('_')[2])}")[1])]
     else:
         return
     for version in versions[:1]:
