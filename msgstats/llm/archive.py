@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from msgstats.llm.shared import stored
 
+#: What the standard calls a revisit whose payload is the same.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CRLF = "\r\n"
 
 
@@ -95,7 +97,7 @@ def write_archive(
         F.col("sha1"),
         F.when(
             F.col("revisit"),
-            F.concat(F.lit(f"{_CRLF}WARC-Refers-To: "), _record_id(F.col("first.page_id"), F.col("first.row"))),
+            F.concat(F.lit(f"{_CRLF}WARC-Profile: {SAME_PAYLOAD}{_CRLF}WARC-Refers-To: "), _record_id(F.col("first.page_id"), F.col("first.row"))),
         ).otherwise(""),
         F.lit(f"{_CRLF}Content-Type: application/http;msgtype=response{_CRLF}Content-Length: "),
         # A revisit's own block ends with the HTTP headers; its payload is the response's.

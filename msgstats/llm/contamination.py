@@ -194,9 +194,11 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
         yield block
 
 
-def _match_all(documents: DataFrame, items: DataFrame, window: int, step) -> DataFrame:
+def _match_all(documents: DataFrame, items: DataFrame, window: int, step) -> tuple[DataFrame, int]:
     """Run ``step(matcher)``, a function on Arrow batches, over all documents for each block of items.
 
+    Also returns the number of blocks.
+
     A block's automaton is broadcast. With more than one block the table is written
     between them, so memory does not depend on the number of items.
     """
@@ -206,7 +208,7 @@ def _match_all(documents: DataFrame, items: DataFrame, window: int, step) -> Dat
             documents = stored(documents, "decontamination")
         matcher = documents.sparkSession.sparkContext.broadcast(Matcher(block, window))
         documents = documents.mapInArrow(step(matcher), documents.schema)
-    return documents
+    return documents, k + 1
 
 
 def find_contamination(documents: DataFrame, items: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
@@ -243,7 +245,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, window: int = 10,
         return find
 
     start = without(documents, "found").withColumn("found", F.lit(None).cast(FOUND))
-    return _match_all(start, items, window, step)
+    return _match_all(start, items, window, step)[0]
 
 
 def _replaced(batch: pa.RecordBatch, **columns: list) -> pa.RecordBatch:
@@ -262,9 +264,12 @@ def remove_contamination(
 
     Windows are those of ``find_contamination``. Their words are cut out of the text, a
     line break taking their place; where words that now follow each other form a window
-    again, that is cut too. A document that loses more than ``most_covered`` of its
-    words goes altogether. Documents without a hit keep their text byte for byte.
+    again, that is cut too, whichever item it is from. A document that loses more than
+    ``most_covered`` of its words goes altogether. Documents without a hit keep their text
+    byte for byte. Other columns stay, whatever their names. An empty table of items removes
+    nothing, and an empty table of documents gives an empty result.
     """
+    lost_share, changed = (_free_name(documents, name) for name in ("_cut", "_changed"))
 
     def step(matcher):
         def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,7 +279,8 @@ def remove_contamination(
                 if not dirty:
                     yield batch
                     continue
-                texts, cut = batch.column(text).to_pylist(), batch.column("_cut").to_pylist()
+                texts, cut = batch.column(text).to_pylist(), batch.column(lost_share).to_pylist()
+                touched = batch.column(changed).to_pylist()
                 for i in dirty:
                     body, a, b = texts[i].encode(), words.bounds[i], words.bounds[i + 1]
                     spans, lost = _hit_spans(words, hit, i), int(hit[a:b].sum())
@@ -286,9 +292,29 @@ def remove_contamination(
                         spans, lost = _hit_spans(rest, again, 0), lost + int(again.sum())
                     texts[i] = body.decode()
                     cut[i] = 1 - (1 - cut[i]) * (1 - lost / int(b - a))
-                yield _replaced(batch, **{text: texts, "_cut": cut})
+                    touched[i] = True
+                yield _replaced(batch, **{text: texts, lost_share: cut, changed: touched})
 
         return remove
 
-    start = documents.withColumn("_cut", F.lit(0.0))
-    return _match_all(start, items, window, step).where(F.col("_cut") <= most_covered).drop("_cut")
+    todo, done = documents.withColumn(lost_share, F.lit(0.0)), None
+    while True:
+        todo, blocks = _match_all(todo.withColumn(changed, F.lit(False)), items, window, step)
+        if blocks == 1:
+            done = todo
+            break
+        # What one block cut may have joined the halves of another block's window.
+        todo = stored(todo, "decontamination")
+        settled = todo.where(~F.col(changed))
+        done = settled if done is None else done.unionByName(settled)
+        todo = todo.where(F.col(changed))
+        if todo.isEmpty():
+            break
+    return done.where(F.col(lost_share) <= most_covered).select(documents.columns)
+
+
+def _free_name(documents: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    while name in {c.lower() for c in documents.columns}:
+        name += "_"
+    return name

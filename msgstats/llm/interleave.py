@@ -14,10 +14,10 @@ def interleave(
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
     The rows of each source are put in a seeded random order; row r of n gets the
-    fraction (r + 1/2) / n. Sorted by that fraction, all sources run through the whole
-    order at an even pace, so cutting it into equal pieces gives shards whose row
-    counts differ by one at most. A source with share p of all rows is off its exact
-    number in a shard by 1 + p * (number of sources) at most.
+    fraction (r + offset) / n, where the offset between 0 and 1 is the source's own. Sorted
+    by that fraction, all sources run through the whole order at an even pace, so cutting it
+    into equal pieces gives shards whose row counts differ by one at most. Offsets keep
+    small sources apart: single rows of many sources spread over all shards.
 
     ``identity`` names the columns that tell rows apart; rows equal in all of them are
     interchangeable. A NULL source is a source of its own, an empty table gives an
@@ -29,7 +29,9 @@ def interleave(
     total = rows.count()
     order = rows.withColumn("_position", hash_position(seed, *identity))
     order = ranked(order, [source], "_position", identity, total)
-    pace = (F.col("rank") * 2 + 1) / (F.col("rank_of") * 2)
+    name = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), name), 11) / float(1 << 53)
+    pace = (F.col("rank") + offset) / F.col("rank_of")
     order = order.withColumn("_position", pace).drop("rank", "rank_of")
     order = ranked(order, [], "_position", [source, *identity], total)
     # The first rank r with floor(r * shards / n) = shard is ceil(shard * n / shards).

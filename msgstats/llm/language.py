@@ -162,23 +162,27 @@ def train_languages(
 ) -> Languages | None:
     """Learn from rows of (doc_id, text, lang); None if no row has both a text and a lang.
 
-    Each language gives ``sample`` documents at most, those with the smallest hashed
-    doc_id, which bounds what a training task holds. Each machine is trained in a task
-    of its own.
+    Each language gives ``sample`` documents at most, those with the smallest hash of
+    doc_id and text, which bounds what a training task holds. NULL and repeated doc_ids are
+    fine. Each machine is trained in a task of its own.
     """
     prepare_workers(documents.sparkSession)
     usable = documents.where(F.col("lang").isNotNull() & has_letters(text))
     usable = usable.select("doc_id", F.col(text).alias("text"), "lang")
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}  # one row per language
+    usable = usable.withColumn("_position", hash_position(1, "doc_id", "text"))
+    # One row per language.
+    counted = usable.groupBy("lang").agg(F.count("*").alias("n"), F.min("_position").alias("least")).collect()
+    sizes = {r["lang"]: r["n"] for r in counted}
     if not sizes:
         return None
     family_of = {lang: next((f for f, codes in families.items() if lang in codes), f"only {lang}") for lang in sizes}
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, 2.0 * sample / n)]), F.col("lang"))
+    # About twice the sample, and the first row in any case, however often rows repeat.
+    reach = {r["lang"]: max(2.0 * sample / r["n"], r["least"]) for r in counted}
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in reach.items() for x in pair]), F.col("lang"))
     order = Window.partitionBy("lang").orderBy("_position", "doc_id", "text")
     chosen = (
-        # First about twice the sample by hash, so that no window sorts a whole language.
-        usable.withColumn("_position", hash_position(1, "doc_id"))
-        .where(F.col("_position") < share)
+        # First by hash, so that no window sorts a whole language.
+        usable.where(F.col("_position") <= share)
         .withColumn("_rank", F.row_number().over(order))
         .where(F.col("_rank") <= sample)
         .select("text", "lang")

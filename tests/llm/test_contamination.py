@@ -75,6 +75,22 @@ def test_removes_passages_and_leaves_clean_texts_alone(spark):
     assert all(expected(text, [(7, item)], 10)[1] == 0 for text in clean.values())
 
 
+@pytest.mark.parametrize("block_words", [200_000, 1])
+def test_nothing_is_left_when_one_cut_joins_the_halves_of_another_window(spark, monkeypatch, block_words):
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
+    inner, outer = ([f"{name}{i}" for i in range(10)] for name in ("in", "out"))
+    tail = [f"word{i}" for i in range(60)]
+    nested = " ".join([*outer[:5], *inner[:4], *outer, *inner[4:], *outer[5:], *tail])
+    documents = spark.createDataFrame([(1, nested, 7), (2, " ".join(tail), 8)], "doc_id long, text string, _cut int")
+    for items in ([inner, outer], [outer, inner]):
+        given = list(enumerate(map(" ".join, items)))
+        clean = contamination.remove_contamination(documents, spark.createDataFrame(given, "item_id long, text string"))
+        assert clean.columns == documents.columns
+        rows = {r["doc_id"]: r for r in clean.collect()}
+        assert {i: r["_cut"] for i, r in rows.items()} == {1: 7, 2: 8}
+        assert all(r["text"].split() == tail for r in rows.values())
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b", 9)], "doc_id long, text string, found int")
     none = spark.createDataFrame([], "item_id long, text string")

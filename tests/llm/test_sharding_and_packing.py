@@ -34,6 +34,13 @@ def test_every_shard_holds_the_mixture(spark, monkeypatch):
     assert interleave.interleave(documents.limit(0), shards=7, identity=["doc_id"]).count() == 0
 
 
+def test_many_single_rows_leave_the_mixture_even(spark):
+    rows = [(i, f"single {i}") for i in range(2000)] + [(2000 + i, "big") for i in range(2000)]
+    placed = interleave.interleave(spark.createDataFrame(rows, "doc_id long, source string"), shards=10, identity=["doc_id"])
+    big = Counter(r["shard"] for r in placed.where("source = 'big'").collect())
+    assert len(big) == 10 and all(150 <= n <= 250 for n in big.values())
+
+
 def test_patterns_use_every_piece_once():
     random.seed(1)
     for capacity, counts in [(10, {3: 5, 4: 7, 10: 2, 1: 1}), (4096, Counter(random.choices(range(1, 4097), k=5000))), (5, {})]:

@@ -55,6 +55,7 @@ def test_archive_gives_back_every_record(spark):
         assert r["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         head, _, rest = bytes(r["record"]).partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        assert ("WARC-Profile" in fields) == (r["record_type"] == "revisit")
         assert fields["WARC-Type"] == r["record_type"] and int(fields["Content-Length"]) == len(rest) - 4
         assert rest.endswith((payload if r["record_type"] == "response" else b"") + b"\r\n\r\n")
     kinds = sorted((r["page_id"] or 99, r["record_type"], r["refers_to"]) for r in records if r["payload_bytes"] == 4)
