@@ -116,7 +116,7 @@ def cmd_fill(args) -> None:
 
     spark = _session()
     model = fill.load_model(spark, args.model) if args.model else None
-    if args.what in ("stopwords", "clean", "keywords"):
+    if args.what in ("stopwords", "clean", "keywords", "messages"):
         if not args.stopwords:
             raise SystemExit("--stopwords is needed")
         stop = read_table(spark, args.stopwords)
@@ -124,6 +124,7 @@ def cmd_fill(args) -> None:
             "stopwords": fill.fill_stopword_counts,
             "clean": fill.fill_clean_tokens,
             "keywords": fill.fill_keywords,
+            "messages": fill.fill_message_table,
         }
         step[args.what](spark, args.messages, stop)
     elif args.what == "vectors":
@@ -302,7 +303,7 @@ def build_parser() -> argparse.ArgumentParser:
         "what",
         choices=[
             "stopwords", "clean", "keywords", "vectors", "predictions", "predicted-counts", "topics", "word-flags",
-            "words", "split",
+            "words", "messages", "split",
         ],
     )
     p.add_argument("--messages", required=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from msgstats.operators import naive_bayes, stopwords, vectors
 from msgstats.operators.ids import assign_word_ids
+from msgstats.operators.parse import MESSAGE_COLUMNS
 from msgstats.operators.sizing import broadcast_if_small
 from msgstats.operators.split import split_held_out
 from msgstats.operators.stats import word_stats
@@ -142,3 +143,31 @@ def fill_training_split(spark: SparkSession, messages: TableRef | str, held_out_
     """Divide the stored messages anew and write is_train into the message table."""
     updates = split_held_out(read_table(spark, messages), held_out_share)
     return fill_table(spark, messages, updates, "id", ["is_train"])
+
+
+def filled_message_table(messages: DataFrame, stop: DataFrame) -> DataFrame:
+    """The message table with all its computed columns filled anew, whatever they hold.
+
+    Held-out rows get their prediction, by a model of the training rows; every row gets
+    its keywords, cleaned tokens, stopword count and word vector.
+    """
+    ids = assign_word_ids(word_stats(messages).select("word"))
+    parts = [
+        naive_bayes.predict_spam(messages),
+        stopwords.message_keywords(messages, stop),
+        stopwords.clean_tokens(messages, stop),
+        stopwords.stopword_counts(messages, stop),
+        vectors.message_word_vectors(messages, ids),
+    ]
+    filled = messages.drop(*[c for part in parts for c in part.columns if c != "id"])
+    for part in parts:
+        filled = filled.join(part, "id", "left")
+    return filled.select(*[F.col(name).cast(kind).alias(name) for name, kind in MESSAGE_COLUMNS])
+
+
+def fill_message_table(spark: SparkSession, messages: TableRef | str, stop: DataFrame) -> DataFrame:
+    """Fill all computed columns of the stored message table in one step."""
+    checkpoint_dir(spark)
+    filled = filled_message_table(read_table(spark, messages), stop).checkpoint()
+    write_table(filled, messages, mode="overwrite")
+    return filled

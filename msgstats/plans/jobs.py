@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgstats.operators import (
+    backtest,
     dedup,
     deliveries,
     label_noise,
@@ -30,7 +31,7 @@ from msgstats.operators import (
     vectors,
 )
 from msgstats.operators.ids import assign_word_ids as _assign_word_ids
-from msgstats.plans import ingest, word_table
+from msgstats.plans import fill, ingest, word_table
 from msgstats.sources.tables import read_table
 
 
@@ -447,3 +448,15 @@ def spam_link_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     basis for blocking.
     """
     return deliveries.spam_link_hosts(parse.parse_lines(table(spark, tables_dir, "sms_lines")))
+
+
+def weekly_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a spam model trained on all earlier weeks judges each week's deliveries."""
+    return backtest.weekly_model_backtest(parse.parse_lines(table(spark, tables_dir, "sms_lines")))
+
+
+def fill_stored_message_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored message table with prediction, keywords, cleaned tokens, stopword count and
+    word vector filled.
+    """
+    return fill.filled_message_table(_messages(spark, tables_dir), table(spark, tables_dir, "stopwords"))
