@@ -1,10 +1,12 @@
 """Where tables live: Parquet folders, catalog tables or relational tables over JDBC.
 
-A ``TableRef`` names a table in one of three forms, also accepted as text on the
+A ``TableRef`` names a table in one of these forms, also accepted as text on the
 command line:
 
 * ``parquet:/path/to/folder`` (or a bare path): a Parquet folder or file;
 * ``catalog:db.table``: a table in the session catalog;
+* ``published:/path/to/folder``: the latest whole version of statistics that a stream
+  publishes, for reading only;
 * ``jdbc:<url>#<table>``: a table in a relational database reached over JDBC;
   ``jdbc:<url>#<table>@<column>`` is read in parallel, in ranges of that numeric column,
   and ``...@<column>/<n>`` in n ranges.
@@ -50,6 +52,8 @@ class TableRef:
             table, _, ranges = table.partition("@")
             column, _, parts = ranges.partition("/")
             return cls("jdbc", table, url=url, partition_column=column or None, partitions=int(parts) if parts else None)
+        if text.startswith("published:"):
+            return cls("published", text[len("published:"):])
         if text.startswith("parquet:"):
             return cls("parquet", text[len("parquet:"):])
         return cls("parquet", text)
@@ -91,7 +95,11 @@ def read_table(
     if ref.kind == "jdbc" and column:
         return _read_jdbc_partitioned(spark, ref, column, jdbc_partitions or ref.partitions)
     finish_replacement(spark, ref)
-    if ref.kind == "parquet":
+    if ref.kind == "published":
+        from msgstats.sources.versions import published
+
+        df = published(spark, ref.location)
+    elif ref.kind == "parquet":
         df = spark.read.parquet(ref.location)
     elif ref.kind == "catalog":
         df = spark.table(ref.location)
@@ -209,6 +217,8 @@ def write_table(
     by its own rules.
     """
     ref, spark = TableRef.of(ref), df.sparkSession
+    if ref.kind == "published":
+        raise ValueError("published statistics are written by their stream only")
     if ref.kind == "jdbc":
         plain = [f.name for f in df.schema.fields if f.dataType.typeName() != "array"]
         writer = df.select(*plain).write.mode(mode).format("jdbc")

@@ -76,7 +76,7 @@ def test_stream_commands(spark, scratch, data_root):
         "stream-word-stats", "--messages", f"{scratch}/messages", "--out", f"{scratch}/stats",
         "--checkpoint", f"{scratch}/ckpt2", "--available-now",
     ])
-    stats = {r.word: (r.true_pos_num, r.true_neg_num) for r in read_table(spark, f"{scratch}/stats").collect()}
+    stats = {r.word: (r.true_pos_num, r.true_neg_num) for r in read_table(spark, f"published:{scratch}/stats").collect()}
     assert stats == {"win": (1, 0), "now": (1, 0), "see": (0, 1), "you": (0, 1)}
 
 
