@@ -4,12 +4,14 @@ Two similar sets of nearly equal size differ in few elements. Hash the elements
 more parts than that: most parts then hold the same elements in both sets. A set's
 signatures are its parts, one by one, and subsets of its empty parts; two similar sets
 share at least one, and dissimilar ones hardly ever do. Sets that share a signature
-form clusters, inside which every pair is compared exactly.
+form clusters. Documents with a common passage may share one too, so a cluster is first
+divided by parity sketches, which are small and never tell similar sets apart; inside
+what is left every pair is compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from math import ceil, comb, exp, floor, sqrt
 
@@ -65,6 +67,29 @@ def set_ids(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(size > 0, ids, np.uint64(0))
 
 
+def parity_sketches(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Each set's elements hashed to about two bits apiece; a bit tells if their number is odd.
+
+    Every element that only one of two sets has flips one bit, so two sketches never differ
+    in more bits than the sets in elements. Their sizes are powers of two: see ``folded``.
+    """
+    hashes, found = mix(values + _SALT), []
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+        bits = 1 << max(6, (2 * (b - a) - 1).bit_length())
+        odd = np.bincount((hashes[a:b] & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        found.append(np.packbits(odd.astype(np.uint8)).tobytes() if b > a else b"")
+    return found
+
+
+def folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of bits, all folded to the size of the smallest."""
+    size = min(map(len, sketches))
+    rows = np.zeros((len(sketches), size), np.uint8)
+    for row, sketch in zip(rows, sketches, strict=True):
+        row[:] = np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, size), axis=0)
+    return rows
+
+
 def _agreeing(differing: int, smallest: int) -> int:
     """How many more parts to make than can differ: the size of the subsets of empty parts.
 
@@ -216,9 +241,22 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[
         pairs += np.bincount(owner[same] * n + owner[same + step], minlength=n * n)
     pairs = pairs.reshape(n, n)
     shared += pairs + pairs.T
-    similar = 100 * shared >= similarity * (sizes[:, None] + sizes[None, :] - shared)
-    links, unseen = [], np.ones(n, bool)
-    for root in range(n):
+    return _spanning_links(ids, 100 * shared >= similarity * (sizes[:, None] + sizes[None, :] - shared))
+
+
+def link_sketches(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], similarity: int) -> list[tuple[int, int]]:
+    """Links that connect all sets which may be similar: their sketches differ in few enough bits."""
+    rows = folded(sketches)
+    differing = np.zeros((len(ids), len(ids)), np.float32)
+    for start in range(0, rows.shape[1], 256):
+        signs = 1 - 2 * np.unpackbits(rows[:, start : start + 256], axis=1).astype(np.float32)
+        differing += (signs.shape[1] - signs @ signs.T) / 2
+    return _spanning_links(ids, (100 + similarity) * differing <= (100 - similarity) * (sizes[:, None] + sizes[None, :]))
+
+
+def _spanning_links(ids: np.ndarray, similar: np.ndarray) -> list[tuple[int, int]]:
+    links, unseen = [], np.ones(len(ids), bool)
+    for root in range(len(ids)):
         if not unseen[root]:
             continue
         unseen[root], todo = False, [root]
@@ -230,13 +268,42 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[
     return links
 
 
+def _linked_in_blocks(members: DataFrame, contents: DataFrame, link: Callable[[pa.Table], list]) -> DataFrame:
+    """Links (a, b) that ``link`` finds within clusters (_set, _cluster), whose sets have ``contents``.
+
+    A cluster is cut into blocks of BLOCK_SETS; each pair of blocks is a task of its own.
+    """
+    sizes = members.groupBy("_cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("_blocks"))
+    own = F.pmod(F.xxhash64("_set"), F.col("_blocks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda j: F.struct(F.least(own, j), F.greatest(own, j)))
+    groups = members.join(sizes, "_cluster").withColumn("_pair", F.explode(pairs)).join(contents, "_set")
+
+    def linked(group: pa.Table) -> pa.Table:
+        links = link(group)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    return groups.groupBy("_cluster", "_pair").applyInArrow(linked, "a long, b long")
+
+
+def _possible_links(facts: DataFrame, clusters: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of the clusters, by their sketches alone."""
+    members = clusters.select(F.col("node").bitwiseAND(F.lit(-2)).alias("_set"), F.col("root").alias("_cluster"))
+    sketches = facts.select("_set", "n_shingles", "sketch").dropDuplicates(["_set"])
+
+    def link(group: pa.Table) -> list[tuple[int, int]]:
+        sizes = group["n_shingles"].to_numpy()
+        return link_sketches(group["_set"].to_numpy(), sizes, group["sketch"].to_pylist(), similarity)
+
+    return _linked_in_blocks(members, sketches, link)
+
+
 def _verified_links(
     keyed: DataFrame, facts: DataFrame, clusters: DataFrame, similarity: int, size: int, text: str
 ) -> DataFrame:
     """Links (a, b) between sets that connect what exact similarity connects within the clusters."""
-    members = clusters.select(F.col("node").bitwiseAND(F.lit(-2)).alias("_set"), F.col("root").alias("_cluster"))
+    members = clusters.select(F.col("node").alias("_set"), F.col("root").alias("_cluster"))
     # One document for each set that has to be compared; only their texts are read again.
-    wanted = facts.join(members.select("_set").distinct(), "_set").groupBy("_set").agg(F.min("_key").alias("_key"))
+    wanted = facts.join(members.select("_set"), "_set").groupBy("_set").agg(F.min("_key").alias("_key"))
     chosen = keyed.select("_key", text).join(broadcast_if_small(wanted.select("_key").distinct()), "_key")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,17 +314,12 @@ def _verified_links(
             yield pa.RecordBatch.from_arrays([ids, pa.array(bodies, pa.binary())], names=["_set", "shingles"])
 
     spelled = chosen.select(text).mapInArrow(spell, "_set long, shingles binary").dropDuplicates(["_set"])
-    sizes = members.groupBy("_cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("_blocks"))
-    own = F.pmod(F.xxhash64("_set"), F.col("_blocks")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda j: F.struct(F.least(own, j), F.greatest(own, j)))
-    groups = members.join(sizes, "_cluster").withColumn("_pair", F.explode(pairs)).join(spelled, "_set")
 
-    def link(group: pa.Table) -> pa.Table:
+    def link(group: pa.Table) -> list[tuple[int, int]]:
         sets = [np.frombuffer(b, np.uint64) for b in group["shingles"].to_pylist()]
-        links = link_sets(group["_set"].to_numpy(), sets, similarity)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        return link_sets(group["_set"].to_numpy(), sets, similarity)
 
-    return groups.groupBy("_cluster", "_pair").applyInArrow(link, "a long, b long")
+    return _linked_in_blocks(members, spelled, link)
 
 
 def similar_documents(documents: DataFrame, similarity: int = 85, size: int = 4, text: str = "text") -> DataFrame:
@@ -280,20 +342,22 @@ def similar_documents(documents: DataFrame, similarity: int = 85, size: int = 4,
         for batch in chunks(batches, text):
             values, bounds = shingle_sets(batch.column(text), size)
             new = {"n_shingles": np.diff(bounds).astype(np.int64), "_set": set_ids(values, bounds).astype(np.int64)}
+            new["sketch"] = pa.array(parity_sketches(values, bounds), pa.binary())
             yield pa.record_batch({c: batch.column(c) for c in ("doc_id", "_key")} | new)
 
-    facts = extended(keyed.drop(text), {"n_shingles": "long", "_set": "long"})
+    facts = extended(keyed.drop(text), {"n_shingles": "long", "_set": "long", "sketch": "binary"})
     facts = stored(keyed.select("doc_id", "_key", text).mapInArrow(measure, facts), "sets")
     largest, total = facts.agg(F.max("n_shingles"), F.sum("n_shingles")).first()
     scopes = Scopes(similarity, largest or 1)
     buckets = (total or 0) // (2 * FLUSH_SIGNATURES) + 1
     clusters = components(_candidate_links(documents, text, size, scopes, buckets))
+    clusters = components(_possible_links(facts, clusters, similarity))
     links = _verified_links(keyed, facts, clusters, similarity, size, text)
     roots = components(links).select(F.col("node").alias("_set"), F.col("root").alias("_root"))
 
     # A document without words stands for itself: an odd number, which no set has.
     itself = F.col("_key").bitwiseOR(F.lit(1))
-    placed = facts.withColumn("_set", F.when(F.col("n_shingles") > 0, F.col("_set")).otherwise(itself))
+    placed = facts.drop("sketch").withColumn("_set", F.when(F.col("n_shingles") > 0, F.col("_set")).otherwise(itself))
     placed = placed.join(roots, "_set", "left").withColumn("_root", F.coalesce("_root", "_set"))
     smallest = placed.groupBy("_root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "_root").select(F.col("_key").alias("row_key"), "doc_id", "n_shingles", "component_id")

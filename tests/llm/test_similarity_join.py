@@ -71,6 +71,24 @@ def test_similar_sets_share_a_signature():
             assert np.intersect1d(scopes.signatures(a, scope), scopes.signatures(b, scope)).size
 
 
+def test_sketches_link_all_similar_sets_and_part_those_with_a_common_passage():
+    chance = np.random.default_rng(4)
+    passage = chance.integers(0, 2**63, 60, dtype=np.uint64)
+    sets = [np.concatenate([passage, chance.integers(0, 2**63, n, dtype=np.uint64)]) for n in (140, 141, 150, 170)]
+    for size in (63, 64, 65, 200, 5000):  # each with a set just similar enough, whatever the sketches' sizes
+        common = chance.integers(0, 2**63, size, dtype=np.uint64)
+        sets += [common, np.concatenate([common, chance.integers(0, 2**63, size * 15 // 85, dtype=np.uint64)])]
+    bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    sketches = similarity_join.parity_sketches(np.concatenate(sets), bounds)
+
+    def linked(some):
+        return similarity_join.link_sketches(np.array(some), np.diff(bounds)[some], [sketches[i] for i in some], 85)
+
+    assert linked([0, 1, 2, 3]) == []
+    for i in range(4, len(sets), 2):
+        assert linked([i, i + 1]) == [(i, i + 1)]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(5, text, 1), (2, text, 2), (9, text + " end", 3), (4, "other words entirely different here", 4)]
