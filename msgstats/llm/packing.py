@@ -176,7 +176,7 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, end_id: int, capac
     Places are found without the ids, which then join their piece.
     """
     pieces = token_pieces(documents, tokenizer_json, end_id, capacity, with_ids=True)
-    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces", "zstd")
     placed = pack(pieces.drop("ids"), capacity, ["doc_id", "piece", "length", "ids_crc32"])
     return training_sequences(placed.join(pieces.select("row", "ids"), "row"))
 
