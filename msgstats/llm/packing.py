@@ -91,7 +91,7 @@ def token_pieces(
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, text, 8 << 20):
+        for batch in chunks(batches, text, 2 << 20):
             ids, offsets = encoder(tokenizer.value).encode(batch.column(text))
             out: list[list] = [[] for _ in names]
             for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
