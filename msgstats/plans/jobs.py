@@ -17,6 +17,7 @@ from msgstats.operators import (
     dedup,
     deliveries,
     label_noise,
+    logistic,
     matching,
     naive_bayes,
     parse,
@@ -460,3 +461,10 @@ def fill_stored_message_table(spark: SparkSession, tables_dir: str) -> DataFrame
     word vector filled.
     """
     return fill.filled_message_table(_messages(spark, tables_dir), table(spark, tables_dir, "stopwords"))
+
+
+def train_logistic_model(spark: SparkSession, tables_dir: str, penalty: float = 0.001) -> DataFrame:
+    """A spam model that weighs all words together, so that words always sent together don't
+    count many times over.
+    """
+    return logistic.train_logistic_model(_messages(spark, tables_dir), penalty)
