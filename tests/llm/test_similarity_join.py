@@ -71,6 +71,30 @@ def test_similar_sets_share_a_signature():
             assert np.intersect1d(scopes.signatures(a, scope), scopes.signatures(b, scope)).size
 
 
+def test_sets_with_many_empty_parts_share_a_signature(monkeypatch):
+    monkeypatch.setattr(similarity_join, "SPARE", 10**9)  # hardly any spare group: many sets are hashed again
+    chance = np.random.default_rng(8)
+    scopes = similarity_join.Scopes(80, 2000)
+    again = 0
+    for size in chance.integers(80, 1500, 400):
+        a = chance.integers(1, 2**63, size, dtype=np.uint64)
+        b = a[: -(-size * 80 // 100)]
+        scope = max(scopes.band(np.array([len(a), len(b)])))
+        again += not scopes._of_groups(b, scope, 0)[1]
+        assert np.intersect1d(scopes.signatures(a, scope), scopes.signatures(b, scope)).size
+    assert again > 20
+
+
+def test_documents_with_a_short_common_passage_rarely_share_a_signature():
+    chance = np.random.default_rng(9)
+    scopes = similarity_join.Scopes(80, 2000)
+    passage = chance.integers(1, 2**63, 100, dtype=np.uint64)
+    scope = int(scopes.band(np.array([400]))[0])
+    found = [scopes.signatures(np.append(passage, chance.integers(1, 2**63, 300, dtype=np.uint64)), scope) for _ in range(60)]
+    linked = sum(np.intersect1d(a, b).size > 0 for i, a in enumerate(found) for b in found[:i])
+    assert linked < 0.2 * 60 * 59 / 2
+
+
 def test_sketches_link_all_similar_sets_and_part_those_with_a_common_passage():
     chance = np.random.default_rng(4)
     passage = chance.integers(0, 2**63, 60, dtype=np.uint64)
