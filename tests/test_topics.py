@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from msgstats.operators import topics
 
@@ -22,3 +23,14 @@ def test_words_used_together_share_a_topic(spark, monkeypatch, held):
     found = {r["word"]: r["topic"] for r in topics.word_topics(messages, k=2).collect()}
     assert set(found) == {*sides[0], *sides[1]}
     assert [len({found[w] for w in side}) for side in sides] == [1, 1] and len(set(found.values())) == 2
+
+
+def test_stored_tokens_get_topics_without_sending_messages(spark, monkeypatch):
+    """Made-up stored tokens: rare ones, punctuation, spaces and empty ones all get a topic."""
+    monkeypatch.setattr(topics, "_log_frequencies", None)
+    rows = [(1, "win/// ///now///!"), (1, "see/// ///you///?"), (1, "rare"), (1, ""), (0, "heldout")]
+    messages = spark.createDataFrame(rows, "is_train int, split_result_string string")
+    tokens = F.split("split_result_string", "///")
+    found = {r["word"]: r["topic"] for r in topics.word_topics(messages, k=3, tokens=tokens, every_word=True).collect()}
+    assert set(found) == {"win", " ", "now", "!", "see", "you", "?", "rare", ""}
+    assert None not in found.values() and len(set(found.values())) <= 3
