@@ -17,8 +17,8 @@ from msgstats.operators.stats import HAM, SPACE, SPAM
 from msgstats.sources.tables import checkpoint_dir
 
 
-def _of(label: int, value: Column | None = None) -> Column:
-    return F.sum(F.when(F.col("label") == label, F.lit(1) if value is None else value).otherwise(0))
+def _of(label: int) -> Column:
+    return F.count_if(F.col("label") == label)
 
 
 def weekly_model_backtest(parsed: DataFrame) -> DataFrame:
@@ -29,14 +29,12 @@ def weekly_model_backtest(parsed: DataFrame) -> DataFrame:
     """
     checkpoint_dir(parsed.sparkSession)
     lines = readable_lines(parsed.where(F.col("label").isin(SPAM, HAM))).select(
-        F.monotonically_increasing_id().alias("line"), F.trunc(utc_date("file_time"), "week").alias("week_start"), "label", "content"
+        F.monotonically_increasing_id().alias("line"), F.trunc(utc_date("file_time"), "week").alias("week_start"), "label", tokenize("content").alias("words")
     ).checkpoint()
-    words = lines.select("line", "week_start", "label", F.explode_outer(tokenize("content")).alias("word")).where(F.col("word") != SPACE)
-    terms = words.groupBy("line", "week_start", "label", "word").agg(F.count(F.lit(1)).alias("tf")).checkpoint()
+    # One row for each occurrence: counting a line's repeats first would hold every word of every line in a hash table.
+    words = lines.select("line", "week_start", "label", F.explode("words").alias("word")).where(F.col("word") != SPACE)
 
-    weekly = terms.groupBy("word", "week_start").agg(
-        _of(SPAM, F.col("tf")).alias("own1"), _of(HAM, F.col("tf")).alias("own0"), F.count(F.lit(1)).alias("rows")
-    )
+    weekly = words.groupBy("word", "week_start").agg(_of(SPAM).alias("own1"), _of(HAM).alias("own0"), F.count(F.lit(1)).alias("rows"))
     # A word has one row for each week it occurs in, so its window stays small.
     before = Window.partitionBy("word").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
     known = weekly.select("*", F.sum("own1").over(before).alias("n1"), F.sum("own0").over(before).alias("n0")).checkpoint()
@@ -50,9 +48,10 @@ def weekly_model_backtest(parsed: DataFrame) -> DataFrame:
     weeks = weeks.select("week_start", *totals).where("all_docs1 > 0 and all_docs0 > 0")
     weeks = F.broadcast(weeks.checkpoint())
 
-    counts = known.where(F.col("n1").isNotNull()).select("word", "week_start", "rows", "n1", "n0")
-    scored = join_hot_keys(terms.select("line", "week_start", "word", "tf"), counts, ["word", "week_start"], "rows").join(weeks, "week_start")
-    likely = [F.sum(F.col("tf") * F.log((F.col(f"n{c}") + 1) / (F.col(f"all_sum{c}") + F.col("all_new_words")))).alias(f"s{c}") for c in (SPAM, HAM)]
+    # New words of a week are left out after the join, which must know of all frequent ones.
+    counts = known.select("word", "week_start", "rows", "n1", "n0")
+    scored = join_hot_keys(words.select("line", "week_start", "word"), counts, ["word", "week_start"], "rows").where(F.col("n1").isNotNull()).join(weeks, "week_start")
+    likely = [F.sum(F.log((F.col(f"n{c}") + 1) / (F.col(f"all_sum{c}") + F.col("all_new_words")))).alias(f"s{c}") for c in (SPAM, HAM)]
     judged = lines.join(weeks, "week_start").join(scored.groupBy("line").agg(*likely), "line", "left")
     docs_before = F.col("all_docs1") + F.col("all_docs0")
     spam, ham = (F.log(F.col(f"all_docs{c}") / docs_before) + F.coalesce(f"s{c}", F.lit(0.0)) for c in (SPAM, HAM))

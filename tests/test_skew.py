@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from msgstats.operators import joins
 from msgstats.operators.dedup import near_duplicate_clusters
 from msgstats.operators.parse import parse_lines, validate_lines
 from msgstats.operators.segment import segment_with_lexicon
@@ -64,3 +65,13 @@ def test_hot_copies_form_one_cluster(spark):
     assert sizes[0] == ROWS // 3 + 5
     members = {r.id for r in got.where(F.col("cluster_id") == 0).collect()}
     assert members == {i for i in range(ROWS // 3)} | {ROWS + i for i in range(1, 6)}
+
+
+def test_join_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 50)
+    left = spark.range(4000).select("id", (F.col("id") % 1000).alias("key"))
+    right = spark.range(1000).select(F.col("id").alias("key"), F.lit(4).alias("rows"), (F.col("id") * 2).alias("value"))
+    joined = joins.join_hot_keys(left, right, ["key"], "rows")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("value") == F.col("key") * 2).alias("right")).collect()
+    assert sum(task["n"] for task in tasks) == sum(task["right"] for task in tasks) == 4000
+    assert max(task["n"] for task in tasks) < 200
