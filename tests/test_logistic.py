@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from msgstats.operators import logistic
 from msgstats.operators.logistic import score_with_logistic_model, train_logistic_model
 
 COLUMNS = "id long, is_train int, true_label int, content string"
@@ -55,6 +56,18 @@ def test_loss_is_the_smallest_possible(spark, tmp_path):
     assert np.isclose(scores[301]["is_spam_prob"], 1 / (1 + np.exp(-z)))
 
 
+def test_few_slopes_reach_the_driver(spark, monkeypatch):
+    """Training takes few steps although words are of very different frequency and occur together."""
+    rng, steps = random.Random(3), []
+    texts = [(i % 2, f"the w{rng.randint(0, 400)} " + ("win prize" if i % 2 else "see you") + " now" * (i % 5 == 0)) for i in range(2000)]
+    messages = spark.createDataFrame([(None, 1, y, text) for y, text in texts], COLUMNS)  # ids don't matter
+    sums = logistic._sums
+    monkeypatch.setattr(logistic, "_sums", lambda *args, **kwargs: steps.append(1) or sums(*args, **kwargs))
+    weights = {r["word"]: r["weight"] for r in train_logistic_model(messages).collect()}
+    assert weights["win"] > 1 and weights["see"] < -1 and np.isclose(weights["win"], weights["prize"])
+    assert 2 < len(steps) < 30
+
+
 def test_both_labels_are_needed(spark):
     for rows in ([], [(1, 1, 0, "a b")], [(1, 1, 0, ""), (2, 1, 1, None)]):
         assert train_logistic_model(spark.createDataFrame(rows, COLUMNS)).count() == 0
